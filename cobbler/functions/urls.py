@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+from cobbler.functions.text import strip_ws
 from cobbler.profiles import HOKA_HOST, HOKA_LOCALE_BASE, WORLDBALANCE_HOST
 
 
@@ -18,12 +19,12 @@ def _absolute(v: Column, host: str, other: Column) -> Column:
 
 
 def hoka_link(href: Column) -> Column:
-    v = F.trim(F.coalesce(href, F.lit("")))
+    v = strip_ws(F.coalesce(href, F.lit("")))
     return _absolute(v, HOKA_HOST, F.concat(F.lit(HOKA_LOCALE_BASE + "/"), v))
 
 
 def hoka_image(src: Column) -> Column:
-    v = F.trim(F.coalesce(src, F.lit("")))
+    v = strip_ws(F.coalesce(src, F.lit("")))
     return _absolute(v, HOKA_HOST, v)
 
 

@@ -76,8 +76,11 @@ def land_csv(df: DataFrame, zone: str, location: Column, order: Column,
     """
     columns = columns or PRODUCT_COLUMNS
     spark = df.sparkSession
-    keyed = df.select(location.alias("_location"), order.alias("_order"),
-                      *[F.col(c).cast("string").alias(c) for c in columns])
+    def as_text(c: str) -> Column:
+        t = df.schema[c].dataType.typeName()
+        return (F.to_json(F.col(c)) if t in ("array", "struct", "map") else F.col(c).cast("string")).alias(c)
+
+    keyed = df.select(location.alias("_location"), order.alias("_order"), *[as_text(c) for c in columns])
     keyed = keyed.withColumn(_KEY, F.sha1(F.col("_location")))
     counts = keyed.groupBy(_KEY, "_location").agg(F.count(F.lit(1)).alias("rows")).collect()
     if not counts:
