@@ -27,7 +27,10 @@ from cobbler.workspace import checkpoint_root, new_work_dir
 KNOWN_BRANDS = ("hoka", "nike", "worldbalance")
 RECORD_COLUMNS = ["id", "title", "subTitle", "url", "image", "price_sale", "price_original", "gender",
                   "age_group", "brand", "extra"]
-EMPTY_STRINGS = F.array().cast("array<string>")
+
+
+def empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 # ---- requests and frontiers ---------------------------------------------------
@@ -102,7 +105,7 @@ def with_category_attributes(df: DataFrame, categories: DataFrame) -> DataFrame:
                              F.col("gender").alias("_g"), F.col("age_group").alias("_a"),
                              F.col("subTitle").alias("_s"), F.lit(True).alias("_hit"))
     j = df.join(F.broadcast(cats), (F.col("brand") == F.col("_cb")) & (F.col("category") == F.col("_cc")), "left")
-    return j.withColumn("gender", F.coalesce(F.col("_g"), EMPTY_STRINGS)) \
+    return j.withColumn("gender", F.coalesce(F.col("_g"), empty_strings())) \
         .withColumn("age_group", F.coalesce(F.col("_a"), F.lit(""))) \
         .withColumn("subTitle", F.when(F.col("_hit"), F.col("_s"))
                     .when(F.col("brand") == "worldbalance", F.lit("")).otherwise(F.lit(None).cast("string"))) \
@@ -168,7 +171,7 @@ def tile_sizes() -> Column:
     attr = F.col("sizes_attr")
     obj = F.coalesce(strip_ws(attr).startswith("{"), F.lit(False))
     keys = F.map_keys(F.from_json(attr, "map<string,string>", {"allowSingleQuotes": "false"}))
-    return F.when(obj, F.coalesce(listed_sizes(keys), EMPTY_STRINGS)).otherwise(EMPTY_STRINGS)
+    return F.when(obj, F.coalesce(listed_sizes(keys), empty_strings())).otherwise(empty_strings())
 
 
 def tile_records(tiles: DataFrame, categories: DataFrame) -> DataFrame:
@@ -205,14 +208,14 @@ def crawl_detail_sizes(landed: DataFrame) -> DataFrame:
     usable = first.where(F.coalesce(F.col("status") < 400, F.lit(False))).select("page_id")
     parsed = detail_sizes(landed.join(usable, "page_id", "left_semi"))
     return first.join(parsed.select("page_id", F.col("sizes").alias("_detail_sizes")), "page_id", "left") \
-        .select("crawl_id", "url", F.coalesce(F.col("_detail_sizes"), EMPTY_STRINGS).alias("_detail_sizes"))
+        .select("crawl_id", "url", F.coalesce(F.col("_detail_sizes"), empty_strings()).alias("_detail_sizes"))
 
 
 def backfill_sizes(records: DataFrame, landed: DataFrame) -> DataFrame:
     """Tiles without sizes take those of their detail page in the same crawl."""
     details = crawl_detail_sizes(landed)
     j = records.join(details, ["crawl_id", "url"], "left")
-    sizes = F.when(F.size("sizes") > 0, F.col("sizes")).otherwise(F.coalesce(F.col("_detail_sizes"), EMPTY_STRINGS))
+    sizes = F.when(F.size("sizes") > 0, F.col("sizes")).otherwise(F.coalesce(F.col("_detail_sizes"), empty_strings()))
     return j.withColumn("sizes", sizes).drop("_detail_sizes")
 
 
