@@ -20,7 +20,7 @@ def dwid_from_path(path: Column) -> Column:
 def path_date_parts(path: Column) -> dict[str, Column]:
     return {
         "dwid": dwid_from_path(path),
-        "year": F.regexp_extract(path, _DAY, 1).cast("int"),
-        "month": F.regexp_extract(path, _DAY, 2).cast("int"),
-        "day": F.regexp_extract(path, _DAY, 3).cast("int"),
+        "year": F.regexp_extract(path, _DAY, 1).try_cast("int"),
+        "month": F.regexp_extract(path, _DAY, 2).try_cast("int"),
+        "day": F.regexp_extract(path, _DAY, 3).try_cast("int"),
     }

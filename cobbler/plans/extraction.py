@@ -642,3 +642,39 @@ def union_sources_job(spark: SparkSession, tables: str) -> DataFrame:
     return union_sources(extract_hoka(landed, categories, dispatched),
                          extract_worldbalance(landed, categories, dispatched),
                          extract_nike(landed, categories, dispatched))
+
+
+# Reference SQL (DuckDB, tables as views).
+DISPATCH_EXTRACT_REQUESTS_SQL = r"""
+WITH names AS (
+  SELECT name, min(key) AS key FROM (
+    SELECT lower(category) AS name, category AS key FROM categories WHERE brand = 'nike'
+    UNION ALL
+    SELECT lower(alias) AS name, category AS key FROM categories WHERE brand = 'nike' AND alias IS NOT NULL)
+  GROUP BY name),
+r AS (
+  SELECT request_id, coalesce(lower(brand), 'adidas') AS brand, category AS sent, pages, lower(category) AS low,
+    CASE WHEN pages IS NULL THEN -1
+         WHEN regexp_full_match(trim(pages), '[+-]?[0-9]+') THEN TRY_CAST(trim(pages) AS INTEGER) END AS num
+  FROM extract_requests),
+j AS (SELECT r.*, names.key FROM r LEFT JOIN names ON r.low = names.name),
+e AS (
+  SELECT *, CASE WHEN pages IS NOT NULL AND num IS NULL THEN 'pages_invalid'
+                 WHEN sent IS NULL OR sent = '' THEN 'category_missing'
+                 WHEN brand NOT IN ('hoka', 'nike', 'worldbalance') THEN 'brand_unknown'
+                 WHEN brand = 'nike' AND low <> 'all' AND key IS NULL THEN 'category_unknown' END AS error
+  FROM j)
+SELECT request_id, brand,
+  CASE WHEN sent IS NULL OR sent = '' THEN NULL WHEN low = 'all' THEN 'all' WHEN brand = 'nike' THEN key
+       ELSE sent END AS category,
+  num AS num_pages, error IS NULL AS accepted, error
+FROM e
+"""
+
+SORT_SIZES_SQL = r"""
+SELECT brand, category,
+  list_transform(list_sort(list_transform(list_distinct(list_transform(size_urls, lambda s: s.label)),
+    lambda x: {'n': coalesce(TRY_CAST(split_part(x, ' ', 1) AS DOUBLE), CAST('inf' AS DOUBLE)), 'l': x})),
+    lambda s: s.l) AS sizes
+FROM categories WHERE len(size_urls) > 0
+"""

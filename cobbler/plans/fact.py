@@ -157,3 +157,23 @@ def scan_fact_by_day_job(spark: SparkSession, tables: str, year: int | None = 20
 def scan_day_partition_job(spark: SparkSession, tables: str, day: dt.date = dt.date(2025, 3, 10)) -> DataFrame:
     """Rows of every raw CSV file landed under one day's prefix; no file is an error."""
     return select_day(read_table(spark, tables, "raw_products"), day).drop("profile")
+
+
+# Reference SQL (DuckDB, tables as views).
+DISTINCT_FACT_ROWS_SQL = "SELECT DISTINCT * FROM daily_products"
+
+STRINGIFY_FOR_EXPORT_SQL = r"""
+SELECT coalesce(dwid, '') AS dwid, year, month, day, coalesce(brand, '') AS brand, coalesce(id, '') AS id,
+       coalesce(title, '') AS title, coalesce(subTitle, '') AS subTitle, coalesce(url, '') AS url,
+       coalesce(image, '') AS image, price_sale, price_original,
+       coalesce(CAST(to_json(gender) AS VARCHAR), '') AS gender, coalesce(age_group, '') AS age_group,
+       coalesce(extra, '') AS extra
+FROM daily_products
+"""
+
+SCAN_FACT_BY_DAY_SQL = "SELECT id, title, subTitle FROM daily_products WHERE dwid = '20250401'"
+
+SCAN_DAY_PARTITION_SQL = r"""
+SELECT * FROM raw_products
+WHERE contains(source_file, '/raw/2025/03/10/') AND lower(source_file) LIKE '%.csv'
+"""

@@ -102,3 +102,66 @@ def title_from_url_job(spark: SparkSession, tables: str) -> DataFrame:
     urls = read_table(spark, tables, "raw_products").select("url").where(
         F.col("url").isNotNull() & (F.col("url") != "")).distinct()
     return urls.select("url", title_from_url(F.col("url")).alias("title"))
+
+
+# Reference SQL (DuckDB, tables as views) for the rules SQL can state exactly.
+_PROFILE_SQL = r"regexp_extract(source_file, '/raw/\d{4}/\d{2}/\d{2}/([^/_]*)', 1)"
+
+BRAND_FROM_FILENAME_SQL = r"""
+SELECT source_file,
+       regexp_extract(source_file, '/raw/(\d{4})/(\d{2})/(\d{2})/([^/_]*)', 4) AS brand,
+       regexp_extract(source_file, '/raw/(\d{4})/(\d{2})/(\d{2})/', 1)
+         || regexp_extract(source_file, '/raw/(\d{4})/(\d{2})/(\d{2})/', 2)
+         || regexp_extract(source_file, '/raw/(\d{4})/(\d{2})/(\d{2})/', 3) AS dwid,
+       TRY_CAST(regexp_extract(source_file, '/raw/(\d{4})/(\d{2})/(\d{2})/', 1) AS INTEGER) AS year,
+       TRY_CAST(regexp_extract(source_file, '/raw/(\d{4})/(\d{2})/(\d{2})/', 2) AS INTEGER) AS month,
+       TRY_CAST(regexp_extract(source_file, '/raw/(\d{4})/(\d{2})/(\d{2})/', 3) AS INTEGER) AS day
+FROM (SELECT DISTINCT source_file FROM raw_products)
+"""
+
+COERCE_PRICES_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT source_file, line_no, price_sale, price_original, """ + _PROFILE_SQL + r""" AS profile
+  FROM raw_products),
+n AS (
+  SELECT source_file, line_no, profile,
+    CASE WHEN regexp_full_match(trim(price_sale), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+         THEN CAST(trim(price_sale) AS DOUBLE) ELSE 0 END AS s,
+    CASE WHEN regexp_full_match(trim(price_original), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+         THEN CAST(trim(price_original) AS DOUBLE) ELSE 0 END AS o
+  FROM r),
+c AS (
+  SELECT source_file, line_no, profile,
+    CASE WHEN profile IN ('nike', 'worldbalance') THEN greatest(s, 0) ELSE s END AS s,
+    CASE WHEN profile IN ('nike', 'worldbalance') THEN greatest(o, 0) ELSE o END AS o
+  FROM n)
+SELECT source_file, line_no, CAST(s AS DOUBLE) AS price_sale,
+       CAST(CASE WHEN profile IN ('hoka', 'nike') AND o <= 0 THEN s ELSE o END AS DOUBLE) AS price_original
+FROM c
+"""
+
+EXCLUDE_KEYWORDS_SQL = r"""
+SELECT DISTINCT source_file, line_no,
+  NOT (coalesce(regexp_matches(nullif(title, ''), '(?i)(sportswear|tshirt|drifit|t-shirt|cap|shorts|short|jacket|hoodie|backpack|socks|trousers|bag)'), false)
+    OR coalesce(regexp_matches(nullif(subTitle, ''), '(?i)(sportswear|tshirt|drifit|t-shirt|cap|shorts|short|jacket|hoodie|backpack|socks|trousers|bag)'), false)) AS keep
+FROM raw_products
+WHERE """ + _PROFILE_SQL + r""" = 'nike'
+"""
+
+DEDUPE_KEEP_FIRST_SQL = r"""
+SELECT source_file, id, min(line_no) AS line_no
+FROM raw_products
+WHERE """ + _PROFILE_SQL + r""" IN ('hoka', 'nike') AND nullif(id, '') IS NOT NULL
+GROUP BY source_file, id
+"""
+
+MERGE_FIRST_NON_NULL_SQL = r"""
+SELECT source_file, id,
+""" + ",\n".join(
+    f"  arg_min(nullif({c}, ''), line_no) FILTER (WHERE nullif({c}, '') IS NOT NULL) AS {c}"
+    for c in ["title", "subTitle", "url", "image", "price_sale", "price_original", "age_group", "brand", "extra"]
+) + r"""
+FROM raw_products
+WHERE """ + _PROFILE_SQL + r""" = 'worldbalance' AND nullif(id, '') IS NOT NULL
+GROUP BY source_file, id
+"""
