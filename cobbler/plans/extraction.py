@@ -431,7 +431,10 @@ def land_extracted(spark: SparkSession, records: DataFrame, requests: DataFrame,
     records: those are errors and get no file.
     """
     req = requests.select(F.col("request_id").alias("crawl_id"), F.col("category").alias("_sent_category"),
-                          "requested_at")
+                          "requested_at").withColumn("_location", crawl_file_location(spark, brand))
+    # Two crawls landing at one path: the later request replaces the earlier, as an object store would.
+    latest = req.groupBy("_location").agg(F.max("crawl_id").alias("crawl_id"))
+    req = req.join(latest, ["_location", "crawl_id"], "left_semi")
     order = F.struct(*[F.col(c) for c in ("page_id", "position") if c in records.columns], F.col("id"))
     rows = records.join(req, "crawl_id", "inner")
     produced = {r["crawl_id"] for r in records.select("crawl_id").distinct().collect()}
@@ -440,7 +443,7 @@ def land_extracted(spark: SparkSession, records: DataFrame, requests: DataFrame,
     empty = sorted(c for c in wanted if c not in produced)
     if not produced:
         return spark.createDataFrame([], "location string, path string, rows bigint"), empty
-    return land_csv(rows, zone, crawl_file_location(spark, brand), order), empty
+    return land_csv(rows, zone, F.col("_location"), order), empty
 
 
 def _extract_and_land(spark: SparkSession, tables: str, brand: str, extract) -> DataFrame:

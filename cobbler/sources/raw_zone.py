@@ -153,9 +153,10 @@ def read_raw_csv(spark: SparkSession, paths: str | list[str], zone: str | None =
                       "landed_at")
 
 
-def scan_product_csv(spark: SparkSession, paths: str | list[str], zone: str | None = None) -> DataFrame:
+def scan_product_csv(spark: SparkSession, paths: str | list[str], zone: str | None = None,
+                     scheme: str = "s3://") -> DataFrame:
     """Raw product rows with a declared schema: text cells, ids as text, gender decoded."""
-    df = read_raw_csv(spark, paths, zone)
+    df = read_raw_csv(spark, paths, zone, scheme)
     df = df.withColumn("profile", profile_from_path(F.col("source_file"))) \
         .withColumn("gender", decode_gender(F.col("gender")))
     return df.select("source_file", "line_no", "profile", *PRODUCT_COLUMNS, "landed_at")
