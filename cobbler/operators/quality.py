@@ -65,6 +65,7 @@ def _extra_check(df: DataFrame, name: str, rule: str) -> Check:
 
 def _price_check(df: DataFrame, name: str, nulls: bool, negatives: bool) -> Check:
     if not all(is_numeric(df, c) for c in PRICE_COLUMNS):
+        # Each missing or non-numeric price column counts once.
         return Check(name, constant=sum(1 for c in PRICE_COLUMNS if not is_numeric(df, c)))
     cond = F.lit(False)
     for c in PRICE_COLUMNS:
@@ -79,8 +80,8 @@ def suite_checks(df: DataFrame, suite: str) -> list[Check]:
     """The checks of a store's suite, bound to this table's schema."""
     if suite == "hoka":
         return [
-            Check("required_columns", constant=min(1, len(missing_columns(df, PRODUCT_COLUMNS)))),
-            Check("prices_numeric", constant=0 if all(is_numeric(df, c) for c in PRICE_COLUMNS) else 1),
+            Check("required_columns", constant=len(missing_columns(df, PRODUCT_COLUMNS))),
+            Check("prices_numeric", constant=sum(1 for c in PRICE_COLUMNS if not is_numeric(df, c))),
             Check("no_missing_ids", violating=F.col("id").isNull()) if "id" in df.columns
             else Check("no_missing_ids", constant=1),
             _gender_check(df, "gender_is_list"),
@@ -88,7 +89,7 @@ def suite_checks(df: DataFrame, suite: str) -> list[Check]:
         ]
     if suite == "nike":
         return [
-            Check("required_columns", constant=min(1, len(missing_columns(df, PRODUCT_COLUMNS)))),
+            Check("required_columns", constant=len(missing_columns(df, PRODUCT_COLUMNS))),
             _price_check(df, "prices_ok", nulls=True, negatives=True),
             _gender_check(df, "gender_is_list"),
             _extra_check(df, "extra_valid", "nike"),
@@ -98,7 +99,7 @@ def suite_checks(df: DataFrame, suite: str) -> list[Check]:
             _price_check(df, "price_nulls", nulls=True, negatives=False),
             _price_check(df, "price_non_negative", nulls=False, negatives=True),
             _gender_check(df, "gender_list"),
-            Check("subtitle_and_extra", constant=min(1, len(missing_columns(df, ["subTitle", "extra"])))),
+            Check("subtitle_and_extra", constant=len(missing_columns(df, ["subTitle", "extra"]))),
             _extra_check(df, "extra_valid_json", "worldbalance"),
             Check("duplicate_ids", distinct_key=["id"]) if "id" in df.columns
             else Check("duplicate_ids", constant=1),

@@ -404,9 +404,7 @@ def merge_size_variants(flat: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def extract_nike(landed: DataFrame, categories: DataFrame, dispatched: DataFrame) -> DataFrame:
-    landed = landed.where(F.col("brand") == "nike") \
-        .join(accepted_crawls(dispatched).select("crawl_id"), "crawl_id", "left_semi")
-    flat = flatten_products(accepted_replies(landed), categories)
+    flat = flatten_products(accepted_replies(_accepted_nike_pages(landed, dispatched)), categories)
     return merge_size_variants(flat, categories)
 
 
@@ -610,18 +608,23 @@ def extract_embedded_api_url_job(spark: SparkSession, tables: str) -> DataFrame:
     return embedded_api_url(read_table(spark, tables, "landed_pages"))
 
 
+def _accepted_nike_pages(landed: DataFrame, dispatched: DataFrame) -> DataFrame:
+    return landed.where(F.col("brand") == "nike") \
+        .join(accepted_crawls(dispatched).select("crawl_id"), "crawl_id", "left_semi")
+
+
 def flatten_product_json_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Per-product rows of every accepted nike API reply."""
-    landed = read_table(spark, tables, "landed_pages")
-    flat = flatten_products(accepted_replies(landed), read_table(spark, tables, "categories"))
+    """Per-product rows of every nike API reply the extraction accepts."""
+    landed, categories, dispatched = _inputs(spark, tables)
+    flat = flatten_products(accepted_replies(_accepted_nike_pages(landed, dispatched)), categories)
     return flat.select("page_id", "position", "crawl_id", "category", "size_label", *RECORD_COLUMNS)
 
 
 def merge_size_variants_job(spark: SparkSession, tables: str) -> DataFrame:
     """One nike record per crawl and product with the union of its sizes."""
-    landed = read_table(spark, tables, "landed_pages")
-    categories = read_table(spark, tables, "categories")
-    return merge_size_variants(flatten_products(accepted_replies(landed), categories), categories)
+    landed, categories, dispatched = _inputs(spark, tables)
+    flat = flatten_products(accepted_replies(_accepted_nike_pages(landed, dispatched)), categories)
+    return merge_size_variants(flat, categories)
 
 
 def extract_hoka_records(spark: SparkSession, tables: str) -> DataFrame:

@@ -76,7 +76,9 @@ def test_cleaned_files_pass_and_keys_unique(spark, tables):
         cleaned = C.clean_profile(rows, profile)
         assert cleaned.groupBy("source_file", "id").count().where("count > 1").count() == 0
         report = suite_report(cleaned, profile)
-        failed = report.where(~F.col("passed") & ~F.col("check").isin("extra_valid_json", "extra_valid"))
+        # World Balance keeps the raw attribute text, which may not parse.
+        failed = report.where(~F.col("passed") & ~((F.lit(profile) == "worldbalance")
+                                                     & (F.col("check") == "extra_valid_json")))
         assert failed.count() == 0, failed.collect()[:3]
 
 
