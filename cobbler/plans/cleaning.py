@@ -108,9 +108,9 @@ def publish_cleaned(spark: SparkSession, cleaned: DataFrame, clean_root: str) ->
     each file's cleaned row count and location.
     """
     from cobbler.functions.paths import dwid_from_path
+    from cobbler.sources.fact_store import spread_by
 
-    (cleaned.withColumn("dwid", dwid_from_path(F.col("source_file")))
-            .repartition("dwid")
+    (spread_by(cleaned.withColumn("dwid", dwid_from_path(F.col("source_file"))), ["dwid"])
             .write.mode("overwrite").partitionBy("dwid").parquet(clean_root))
     back = spark.read.parquet(clean_root)
     report = back.groupBy("source_file", "dwid").agg(F.count(F.lit(1)).alias("rows")) \

@@ -15,6 +15,7 @@ from cobbler.functions.paths import dwid_from_path
 from cobbler.operators.quality import gate, suite_report
 from cobbler.plans.cleaning import clean_profile, publish_cleaned
 from cobbler.plans.extraction import dispatch_requests, extract_hoka, extract_nike, extract_worldbalance, land_extracted
+from cobbler.sources.fact_store import spread_by
 from cobbler.sources.raw_zone import scan_product_csv
 from cobbler.tables import read_table
 from cobbler.workspace import checkpoint_root, new_work_dir
@@ -44,8 +45,8 @@ def brand_daily_run(spark: SparkSession, landed: DataFrame, categories: DataFram
     passing = verdicts.where("passed").select("source_file")
     published = f"{root}/published"
     cleaned = cleaned_parts[0].unionByName(cleaned_parts[1]).unionByName(cleaned_parts[2])
-    (cleaned.join(passing, "source_file", "left_semi")
-            .withColumn("dwid", dwid_from_path(F.col("source_file")))
+    (spread_by(cleaned.join(passing, "source_file", "left_semi")
+               .withColumn("dwid", dwid_from_path(F.col("source_file"))), ["dwid"])
             .write.mode("append").partitionBy("dwid").parquet(published))
     counts = report.select("source_file", "rows").distinct()
     out = verdicts.join(counts, "source_file", "left").withColumn("published", F.col("passed"))

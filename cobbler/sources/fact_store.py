@@ -14,10 +14,19 @@ from cobbler.tables import FACT_COLUMNS
 PARTITION_COLUMNS = ["year", "month", "day"]
 
 
+def spread_by(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Range-partition by `keys` and a row hash before a partitioned write.
+
+    Hashing only the partition keys would send a whole day to one task; ranges
+    over (keys, row hash) split a large day across many tasks in proportion to
+    its size, while a small day still lands in few files.
+    """
+    return df.repartitionByRange(*[F.col(k) for k in keys], F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
 def write_days(df: DataFrame, root: str) -> None:
     """Replace the day partitions present in `df`; other days are kept."""
-    (df.select(*FACT_COLUMNS)
-       .repartition(*PARTITION_COLUMNS)
+    (spread_by(df.select(*FACT_COLUMNS), PARTITION_COLUMNS)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*PARTITION_COLUMNS)

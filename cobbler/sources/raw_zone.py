@@ -9,6 +9,8 @@ its line numbers follow the order written.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -41,7 +43,7 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-_KEY = "_landing_key"
+_KEY = "_location"
 
 
 def csv_cells(df: DataFrame) -> DataFrame:
@@ -70,42 +72,46 @@ def land_csv(df: DataFrame, zone: str, location: Column, order: Column,
              columns: list[str] | None = None) -> DataFrame:
     """Write each location's rows, in `order`, as one headered CSV under `zone`.
 
-    Returns one row per written file: location, path and row count.  Empty input
-    is an error and writes nothing.  One task writes each file, so a file's rows
-    stay in order; files are spread over tasks by a hash of their location.
+    Returns one row per written file (location, path).  Empty input is an error
+    and writes nothing.  Rows are hash-partitioned by location, so one task
+    writes each file and keeps its rows in order while files spread over all
+    tasks; files are then published by renaming their folders (metadata only).
     """
     columns = columns or PRODUCT_COLUMNS
     spark = df.sparkSession
+
     def as_text(c: str) -> Column:
         t = df.schema[c].dataType.typeName()
         return (F.to_json(F.col(c)) if t in ("array", "struct", "map") else F.col(c).cast("string")).alias(c)
 
-    keyed = df.select(location.alias("_location"), order.alias("_order"), *[as_text(c) for c in columns])
-    keyed = keyed.withColumn(_KEY, F.sha1(F.col("_location")))
-    counts = keyed.groupBy(_KEY, "_location").agg(F.count(F.lit(1)).alias("rows")).collect()
-    if not counts:
+    keyed = df.select(location.alias(_KEY), order.alias("_order"), *[as_text(c) for c in columns])
+    if keyed.limit(1).count() == 0:
         raise ValueError("nothing to land: the input has no rows")
-    staging = f"{zone.rstrip('/')}/_staging-{counts[0][_KEY][:8]}-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
+    staging = f"{zone.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     (keyed.repartition(F.col(_KEY))
           .sortWithinPartitions(_KEY, "_order")
           .select(_KEY, *columns)
           .write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
           .partitionBy(_KEY).csv(staging))
     jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    stage_path = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = stage_path.getFileSystem(conf)
+    Path = jvm.org.apache.hadoop.fs.Path
+    stage_path = Path(staging)
+    fs = stage_path.getFileSystem(spark._jsc.hadoopConfiguration())
     landed = []
-    for r in counts:
-        target = f"{zone.rstrip('/')}/{r['_location']}"
-        tpath = jvm.org.apache.hadoop.fs.Path(target)
+    for st in fs.listStatus(stage_path):
+        name = st.getPath().getName()
+        if not (st.isDirectory() and name.startswith(f"{_KEY}=")):
+            continue
+        rel = unquote(name[len(_KEY) + 1:])
+        target = f"{zone.rstrip('/')}/{rel}"
+        tpath = Path(target)
         fs.mkdirs(tpath.getParent())
         if fs.exists(tpath):
             raise FileExistsError(f"raw file already landed: {target}")
-        if not fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/{_KEY}={r[_KEY]}"), tpath):
+        if not fs.rename(st.getPath(), tpath):
             raise OSError(f"could not publish {target}")
-        landed.append((r["_location"], target, int(r["rows"])))
-    return spark.createDataFrame(landed, "location string, path string, rows bigint")
+        landed.append((rel, target))
+    return spark.createDataFrame(landed, "location string, path string")
 
 
 def sink_raw_csv(raw_products: DataFrame, zone: str) -> DataFrame:
@@ -144,15 +150,34 @@ def read_raw_csv(spark: SparkSession, paths: str | list[str], zone: str | None =
                   .otherwise(F.col("_file"))
     else:
         source = F.col("_file")
-    # Within a part file rows keep their read order; part files of one logical file
-    # are taken in name order.
-    w = Window.partitionBy("_file").orderBy("_part", "_row")
-    out = df.withColumn("line_no", F.row_number().over(w).cast("bigint")) \
-        .withColumn("source_file", source)
+    out = number_lines(df).withColumn("source_file", source)
     return out.select("source_file", "line_no", *[empty_to_null(F.col(c)).alias(c) for c in PRODUCT_COLUMNS],
                       "landed_at")
 
 
+# Up to this many part files, the per-part offsets are broadcast to number lines
+# without shuffling the rows; beyond it a window over each file is used.
+BROADCAST_PART_FILES = 200_000
+
+
+def number_lines(df: DataFrame) -> DataFrame:
+    """1-based line numbers within each logical file, in read order.
+
+    A CSV file with multi-line cells is read whole by one task, so within a part
+    file the row id increases with the line.  Each part file's first row id and
+    row count (one small row per part) give every row its line number; parts of
+    one logical file follow each other in name order.
+    """
+    parts = df.groupBy("_file", "_part").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("_file").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).select("_part", "_first", "_offset")
+    if len(df.inputFiles()) <= BROADCAST_PART_FILES:
+        j = df.join(F.broadcast(parts), "_part")
+        return j.withColumn("line_no", (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("bigint"))
+    w2 = Window.partitionBy("_file").orderBy("_part", "_row")
+    return df.withColumn("line_no", F.row_number().over(w2).cast("bigint"))
+
+
 def scan_product_csv(spark: SparkSession, paths: str | list[str], zone: str | None = None,
                      scheme: str = "s3://") -> DataFrame:
     """Raw product rows with a declared schema: text cells, ids as text, gender decoded."""

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cobbler.sources.fact_store import spread_by
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -23,9 +25,9 @@ def publish_builds(spark: SparkSession, root: str, rows: DataFrame, unit_col: st
     """Write the rows of passing units as build `build` and record every unit's verdict."""
     passing = [u for u, ok in verdicts if ok]
     if passing:
-        (rows.where(F.col(unit_col).cast("string").isin(passing))
-             .withColumn("unit", F.col(unit_col).cast("string")).withColumn("build", F.lit(build))
-             .repartition("unit")
+        picked = rows.where(F.col(unit_col).cast("string").isin(passing)) \
+            .withColumn("unit", F.col(unit_col).cast("string")).withColumn("build", F.lit(build))
+        (spread_by(picked, ["unit"])
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("unit", "build").parquet(f"{root}/units"))
     manifest = spark.createDataFrame([(u, build, ok) for u, ok in verdicts], "unit string, build bigint, passed boolean")
