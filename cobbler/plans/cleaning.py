@@ -45,8 +45,10 @@ def apparel_keep(title: str = "title", sub_title: str = "subTitle"):
 
 
 def _with_prices(df: DataFrame, profile: str) -> DataFrame:
+    # Both prices come from the raw cells in one projection, so the fallback
+    # reads the coerced sale price, never its text form.
     sale, original = coerce_prices(F.col("price_sale"), F.col("price_original"), F.lit(profile))
-    return df.withColumn("price_sale", sale).withColumn("price_original", original)
+    return df.withColumns({"price_sale": sale, "price_original": original})
 
 
 def clean_hoka(rows: DataFrame) -> DataFrame:
