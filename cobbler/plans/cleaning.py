@@ -94,12 +94,38 @@ def clean_profile(rows: DataFrame, profile: str) -> DataFrame:
 
 
 def clean_all(rows: DataFrame) -> DataFrame:
-    """Cleaned rows of every profile, united by column name."""
-    parts = [clean_profile(rows, p) for p in CLEANERS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Cleaned rows of every profile in one pass: one scan and one shuffle.
+
+    Every column rule takes the profile as a column, and one `groupBy(source_file,
+    id)` serves both deduplication modes: hoka and nike keep their first whole row
+    (`min_by` of the row by line number), World Balance takes each column's first
+    non-null value and merges genders.  A file belongs to one profile, so each
+    group uses one mode.  The result equals uniting the three cleaners.
+    """
+    profile = F.col("profile")
+    df = conform(rows).where(profile.isin(*CLEANERS) & F.col("id").isNotNull())
+    sale, original = coerce_prices(F.col("price_sale"), F.col("price_original"), profile)
+    df = df.withColumns({
+        "brand": profile,
+        "price_sale": sale,
+        "price_original": original,
+        "title": F.when(profile == "hoka", clean_title(F.col("title"))).otherwise(F.col("title")),
+        "gender": normalize_gender(F.col("gender"), profile),
+        "image": F.when(profile == "hoka", F.coalesce(F.nullif(F.col("image"), F.lit("")), F.lit("no_image.png")))
+                  .otherwise(F.col("image")),
+        "extra": F.when(profile == "worldbalance", F.col("extra")).otherwise(normalize_extra(F.col("extra"), profile)),
+    })
+    df = df.where((profile != "nike") | apparel_keep())
+    kept = [c for c in PRODUCT_COLUMNS if c != "id"]
+    merged = df.groupBy("source_file", "id").agg(
+        F.first("profile").alias("profile"),
+        F.min_by(F.struct(*kept), F.col("line_no")).alias("_first"),
+        *[first_non_null(c, "line_no").alias(f"_wb_{c}") for c in WB_MERGED],
+        merged_genders().alias("_wb_gender"),
+    )
+    wb = F.col("profile") == "worldbalance"
+    return merged.select("source_file", "id", *[
+        F.when(wb, F.col(f"_wb_{c}")).otherwise(F.col(f"_first.{c}")).alias(c) for c in kept])
 
 
 def publish_cleaned(spark: SparkSession, cleaned: DataFrame, clean_root: str) -> tuple[DataFrame, DataFrame]:

@@ -120,8 +120,7 @@ def enrich_category(landed: DataFrame, categories: DataFrame) -> DataFrame:
 # ---- hoka -------------------------------------------------------------------
 
 def hoka_listing_pages(landed: DataFrame) -> DataFrame:
-    return landed.where((F.col("brand") == "hoka") & (F.col("kind") == "listing")
-                        & F.coalesce(F.col("status") < 400, F.lit(False)))
+    return landed.where((F.col("brand") == "hoka") & (F.col("kind") == "listing") & (F.col("status") < 400))
 
 
 def raw_tiles(listing_pages: DataFrame) -> DataFrame:
@@ -192,8 +191,7 @@ def hoka_extra(category: Column, sizes: Column) -> Column:
 
 def detail_sizes(landed: DataFrame) -> DataFrame:
     """Listed sizes of each usable hoka detail page."""
-    pages = landed.where((F.col("brand") == "hoka") & (F.col("kind") == "detail")
-                         & F.coalesce(F.col("status") < 400, F.lit(False)))
+    pages = landed.where((F.col("brand") == "hoka") & (F.col("kind") == "detail") & (F.col("status") < 400))
     parsed = pages.select("page_id", "crawl_id", "url", "status", "body") \
         .mapInPandas(html_parse.detail_size_candidates, html_parse.DETAIL_SCHEMA)
     return parsed.select("page_id", "crawl_id", "url", listed_sizes(F.col("size_candidates")).alias("sizes"))

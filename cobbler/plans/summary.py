@@ -12,14 +12,18 @@ from cobbler.tables import read_table
 def brand_listing_summary(cleaned: DataFrame) -> DataFrame:
     """Per brand: distinct products, distinct products on sale, lowest positive price.
 
-    Distinct counts plan as a partial dedupe of (brand, id) before the shuffle,
-    so an id repeated in every file costs one row per map task.
+    Rows first collapse to one per (brand, id) with a partial aggregate before
+    the shuffle, so an id repeated in every file costs one row per map task;
+    the per-brand aggregate then needs no distinct expansion.
     """
     on_sale = (F.col("price_sale") > 0) & (F.col("price_sale") < F.col("price_original"))
-    return cleaned.groupBy("brand").agg(
-        F.count_distinct("id").alias("products"),
-        F.count_distinct(F.when(on_sale, F.col("id"))).alias("on_sale"),
-        F.min(F.when(F.col("price_sale") > 0, F.col("price_sale"))).alias("lowest_price"),
+    per_id = cleaned.groupBy("brand", "id").agg(
+        F.bool_or(F.coalesce(on_sale, F.lit(False))).alias("_on_sale"),
+        F.min(F.when(F.col("price_sale") > 0, F.col("price_sale"))).alias("_lowest"))
+    return per_id.groupBy("brand").agg(
+        F.count("id").alias("products"),
+        F.count_if(F.col("_on_sale") & F.col("id").isNotNull()).alias("on_sale"),
+        F.min("_lowest").alias("lowest_price"),
     )
 
 

@@ -200,3 +200,13 @@ def test_results_do_not_depend_on_partitioning(spark, tables):
     cols = a.columns
     assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0
     assert b.select(*cols).exceptAll(a.select(*cols)).count() == 0
+
+
+def test_single_pass_clean_equals_per_store_cleaners(spark, tables_001):
+    rows = raw_rows(read_table(spark, tables_001, "raw_products"))
+    one = C.clean_all(rows)
+    parts = [C.clean_profile(rows, p) for p in ("hoka", "nike", "worldbalance")]
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    cols = one.columns
+    assert one.count() == union.count()
+    assert one.select(*cols).exceptAll(union.select(*cols)).count() == 0
