@@ -99,7 +99,8 @@ def build_daily_fact(spark: SparkSession, cleaned: DataFrame, fact_root: str) ->
     return read_fact(spark, fact_root).where(F.col("dwid").isin(passing)), report
 
 
-def _cleaned(spark: SparkSession, tables: str) -> DataFrame:
+def clean_and_publish(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean every raw file into a fresh clean zone and return the cleaned rows."""
     rows = raw_rows(read_table(spark, tables, "raw_products"))
     back, _ = publish_cleaned(spark, clean_all(rows), new_work_dir(spark, "clean"))
     return back
@@ -107,7 +108,7 @@ def _cleaned(spark: SparkSession, tables: str) -> DataFrame:
 
 def build_daily_fact_job(spark: SparkSession, tables: str) -> DataFrame:
     """Clean every raw file, then publish one gated fact partition per passing day."""
-    published, _ = build_daily_fact(spark, _cleaned(spark, tables), new_work_dir(spark, "fact"))
+    published, _ = build_daily_fact(spark, clean_and_publish(spark, tables), new_work_dir(spark, "fact"))
     return published
 
 
