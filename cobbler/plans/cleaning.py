@@ -7,7 +7,7 @@ so every key includes `source_file`.  Each cleaner needs one shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cobbler.functions.extra import normalize_extra
 from cobbler.functions.gender import lower_all, normalize_gender
@@ -44,6 +44,11 @@ def apparel_keep(title: str = "title", sub_title: str = "subTitle"):
     return ~(hit_t | hit_s)
 
 
+def filled_image(image: Column) -> Column:
+    """A missing or empty image becomes the placeholder image."""
+    return F.coalesce(F.nullif(image, F.lit("")), F.lit("no_image.png"))
+
+
 def _with_prices(df: DataFrame, profile: str) -> DataFrame:
     # Both prices come from the raw cells in one projection, so the fallback
     # reads the coerced sale price, never its text form.
@@ -57,7 +62,7 @@ def clean_hoka(rows: DataFrame) -> DataFrame:
     df = (df.withColumn("title", clean_title(F.col("title")))
             .withColumn("gender", normalize_gender(F.col("gender"), F.lit("hoka")))
             .withColumn("extra", normalize_extra(F.col("extra"), F.lit("hoka")))
-            .withColumn("image", F.coalesce(F.nullif(F.col("image"), F.lit("")), F.lit("no_image.png"))))
+            .withColumn("image", filled_image(F.col("image"))))
     return keep_first(df, ["source_file", "id"], ["line_no"]).select(*CLEAN_COLUMNS)
 
 
@@ -111,8 +116,7 @@ def clean_all(rows: DataFrame) -> DataFrame:
         "price_original": original,
         "title": F.when(profile == "hoka", clean_title(F.col("title"))).otherwise(F.col("title")),
         "gender": normalize_gender(F.col("gender"), profile),
-        "image": F.when(profile == "hoka", F.coalesce(F.nullif(F.col("image"), F.lit("")), F.lit("no_image.png")))
-                  .otherwise(F.col("image")),
+        "image": F.when(profile == "hoka", filled_image(F.col("image"))).otherwise(F.col("image")),
         "extra": F.when(profile == "worldbalance", F.col("extra")).otherwise(normalize_extra(F.col("extra"), profile)),
     })
     df = df.where((profile != "nike") | apparel_keep())
@@ -146,6 +150,13 @@ def publish_cleaned(spark: SparkSession, cleaned: DataFrame, clean_root: str) ->
     return back.select(*CLEAN_COLUMNS), report
 
 
+def sink_cleaned_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean every raw file into a fresh clean zone; report each file's cleaned row count and location."""
+    rows = raw_rows(read_table(spark, tables, "raw_products"))
+    _, report = publish_cleaned(spark, clean_all(rows), new_work_dir(spark, "clean"))
+    return report
+
+
 def _clean_job(spark: SparkSession, tables: str, profile: str) -> DataFrame:
     rows = raw_rows(read_table(spark, tables, "raw_products"))
     cleaned = clean_profile(rows, profile)

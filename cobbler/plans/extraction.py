@@ -117,6 +117,21 @@ def enrich_category(landed: DataFrame, categories: DataFrame) -> DataFrame:
     return with_category_attributes(listing, categories).select("page_id", "gender", "age_group", "subTitle")
 
 
+def parse_pages(pages: DataFrame, parser, schema: str) -> DataFrame:
+    """Run an HTML page parser over `pages`, spread evenly across tasks.
+
+    Parsing runs in Python at a few MB per second per core, far slower than a
+    shuffle moves the same bytes, while a scan split (one Parquet row group, or
+    a file of large listing pages) can hold most of the bodies.  Hashing the
+    already filtered and pruned pages by their unique `page_id` into at least
+    the cluster's parallelism (and never fewer partitions than the scan gave)
+    keeps every core parsing; the explicit count also keeps adaptive execution
+    from merging the partitions back by byte size.
+    """
+    n = max(pages.rdd.getNumPartitions(), pages.sparkSession.sparkContext.defaultParallelism)
+    return pages.repartition(n, "page_id").mapInPandas(parser, schema)
+
+
 # ---- hoka -------------------------------------------------------------------
 
 def hoka_listing_pages(landed: DataFrame) -> DataFrame:
@@ -125,8 +140,8 @@ def hoka_listing_pages(landed: DataFrame) -> DataFrame:
 
 def raw_tiles(listing_pages: DataFrame) -> DataFrame:
     """Parse listing bodies once: one row of raw strings per tile."""
-    return listing_pages.select("page_id", "crawl_id", "category", "body") \
-        .mapInPandas(html_parse.product_tiles, html_parse.TILE_SCHEMA)
+    return parse_pages(listing_pages.select("page_id", "crawl_id", "category", "body"),
+                       html_parse.product_tiles, html_parse.TILE_SCHEMA)
 
 
 def _srcset_last(s: Column) -> Column:
@@ -192,8 +207,8 @@ def hoka_extra(category: Column, sizes: Column) -> Column:
 def detail_sizes(landed: DataFrame) -> DataFrame:
     """Listed sizes of each usable hoka detail page."""
     pages = landed.where((F.col("brand") == "hoka") & (F.col("kind") == "detail") & (F.col("status") < 400))
-    parsed = pages.select("page_id", "crawl_id", "url", "status", "body") \
-        .mapInPandas(html_parse.detail_size_candidates, html_parse.DETAIL_SCHEMA)
+    parsed = parse_pages(pages.select("page_id", "crawl_id", "url", "status", "body"),
+                         html_parse.detail_size_candidates, html_parse.DETAIL_SCHEMA)
     return parsed.select("page_id", "crawl_id", "url", listed_sizes(F.col("size_candidates")).alias("sizes"))
 
 
@@ -236,8 +251,8 @@ def wb_pages(landed: DataFrame) -> DataFrame:
 def max_page_number(landed: DataFrame) -> DataFrame:
     """Page count of each bare collection page: the largest all-digit pagination link text, else 1."""
     bare = wb_pages(landed).where((F.col("page_no") == 0) & (F.col("status") == 200))
-    links = bare.select("page_id", "crawl_id", "category", "url", "body") \
-        .mapInPandas(html_parse.pagination_links, html_parse.PAGINATION_SCHEMA)
+    links = parse_pages(bare.select("page_id", "crawl_id", "category", "url", "body"),
+                        html_parse.pagination_links, html_parse.PAGINATION_SCHEMA)
     digits = F.transform(F.filter("link_texts", lambda t: t.rlike("^[0-9]+$")), lambda t: t.try_cast("int"))
     return links.select("page_id", "crawl_id", "category", "url",
                         F.coalesce(F.array_max(digits), F.lit(1)).alias("n"))
@@ -260,7 +275,7 @@ def collection_pages(landed: DataFrame) -> DataFrame:
     ok = first.where(F.col("status") == 200).select("page_id")
     bodies = wb_pages(landed).join(ok, "page_id", "left_semi") \
         .select("page_id", "crawl_id", "category", "page_no", "status", "url", "body")
-    parsed = bodies.mapInPandas(html_parse.collection_cards, html_parse.CARDS_SCHEMA)
+    parsed = parse_pages(bodies, html_parse.collection_cards, html_parse.CARDS_SCHEMA)
     return first.join(parsed.select("page_id", "cards"), "page_id", "left")
 
 
@@ -553,12 +568,16 @@ def backfill_sizes_job(spark: SparkSession, tables: str) -> DataFrame:
     return filled.select("page_id", "position", "sizes", hoka_extra(F.col("category"), F.col("sizes")).alias("extra"))
 
 
+def usable_collection_cards(landed: DataFrame) -> DataFrame:
+    """Parsed cards of every successful numbered World Balance collection page."""
+    pages = wb_pages(landed).where((F.col("page_no") >= 1) & (F.col("status") == 200)) \
+        .select("page_id", "crawl_id", "category", "page_no", "status", "url", "body")
+    return parse_pages(pages, html_parse.collection_cards, html_parse.CARDS_SCHEMA)
+
+
 def _wb_cards(spark: SparkSession, tables: str) -> DataFrame:
     landed = read_table(spark, tables, "landed_pages")
-    pages = wb_pages(landed).where((F.col("page_no") >= 1) & (F.col("status") == 200)) \
-        .select("page_id", "crawl_id", "category", "page_no", "status", "url", "body") \
-        .mapInPandas(html_parse.collection_cards, html_parse.CARDS_SCHEMA)
-    return card_records(pages, read_table(spark, tables, "categories"))
+    return card_records(usable_collection_cards(landed), read_table(spark, tables, "categories"))
 
 
 def extract_product_cards_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -576,9 +595,7 @@ def absolutize_urls_job(spark: SparkSession, tables: str) -> DataFrame:
     landed = read_table(spark, tables, "landed_pages")
     tiles = raw_tiles(hoka_listing_pages(landed)).select(
         "page_id", "position", hoka_link(tile_link()).alias("link"), hoka_image(tile_image_candidate()).alias("image"))
-    cards = wb_pages(landed).where((F.col("page_no") >= 1) & (F.col("status") == 200)) \
-        .select("page_id", "crawl_id", "category", "page_no", "status", "url", "body") \
-        .mapInPandas(html_parse.collection_cards, html_parse.CARDS_SCHEMA) \
+    cards = usable_collection_cards(landed) \
         .select("page_id", F.inline("cards")) \
         .select("page_id", "position", worldbalance_link(F.col("href")).alias("link"),
                 worldbalance_image(F.col("img_src")).alias("image"))
@@ -648,6 +665,15 @@ def union_sources_job(spark: SparkSession, tables: str) -> DataFrame:
                          extract_nike(landed, categories, dispatched))
 
 
+def pack_extra_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The packed attribute text of every extracted record of the three stores."""
+    landed, categories, dispatched = _inputs(spark, tables)
+    records = union_sources(extract_hoka(landed, categories, dispatched),
+                            extract_worldbalance(landed, categories, dispatched),
+                            extract_nike(landed, categories, dispatched))
+    return records.select("crawl_id", "brand", "page_id", "position", "id", "extra")
+
+
 # Reference SQL (DuckDB, tables as views).
 DISPATCH_EXTRACT_REQUESTS_SQL = r"""
 WITH names AS (

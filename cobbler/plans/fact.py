@@ -117,6 +117,18 @@ def fact_gate_report_job(spark: SparkSession, tables: str) -> DataFrame:
     return gate_report(day_rows(clean_all(raw_rows(read_table(spark, tables, "raw_products")))))
 
 
+def tag_snapshot_date_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned rows in fact layout: snapshot date and brand taken from each file's path, in fact column order."""
+    return tag_snapshot_date(clean_all(raw_rows(read_table(spark, tables, "raw_products"))))
+
+
+def sink_fact_parquet_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the snapshot as Parquet partitioned by year, month and day, and read the table back."""
+    root = new_work_dir(spark, "fact")
+    write_days(read_table(spark, tables, "daily_products"), root)
+    return read_fact(spark, root)
+
+
 def distinct_fact_rows_job(spark: SparkSession, tables: str) -> DataFrame:
     """Snapshot rows with exact repeats dropped."""
     return distinct_rows(read_table(spark, tables, "daily_products"))

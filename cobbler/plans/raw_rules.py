@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cobbler.functions.extra import normalize_extra
 from cobbler.functions.gender import lower_all, normalize_gender
 from cobbler.functions.paths import path_date_parts, profile_from_path
-from cobbler.functions.prices import coerce_prices
+from cobbler.functions.prices import coerce_prices, number_or_zero
 from cobbler.functions.text import clean_title, title_from_url
 from cobbler.operators.dedupe import keep_first
 from cobbler.operators.merge import first_non_null, merged_genders
-from cobbler.plans.cleaning import WB_MERGED, apparel_keep
+from cobbler.plans.cleaning import CLEANERS, WB_MERGED, apparel_keep, conform, filled_image
 from cobbler.sources.raw_zone import csv_cells, raw_rows
-from cobbler.tables import read_table
+from cobbler.tables import PRODUCT_COLUMNS, read_table
 
 ROW_KEY = ["source_file", "line_no"]
 
@@ -97,6 +97,40 @@ def union_genders_job(spark: SparkSession, tables: str) -> DataFrame:
     return rows.groupBy("source_file", "id").agg(merged_genders())
 
 
+def conform_schema_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every raw line with all eleven product columns, absent ones null; a file without ids cannot be read."""
+    rows = _one_per_line(conform(_rows(spark, tables)))
+    return rows.select(*ROW_KEY, *PRODUCT_COLUMNS)
+
+
+def stamp_brand_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The brand every cleaned line carries: its store profile, whatever the brand cell says."""
+    rows = _one_per_line(_rows(spark, tables).where(F.col("profile").isin(*CLEANERS)))
+    return rows.select(*ROW_KEY, F.col("profile").alias("brand"))
+
+
+def drop_missing_id_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The store lines that survive cleaning's first filter: those with a product id."""
+    rows = _one_per_line(_rows(spark, tables).where(F.col("profile").isin(*CLEANERS) & F.col("id").isNotNull()))
+    return rows.select(*ROW_KEY, "id")
+
+
+def fallback_original_price_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Hoka and nike lines: an original price of 0 or less takes the sale price; `fell_back` marks those."""
+    rows = _one_per_line(_rows(spark, tables).where(F.col("profile").isin("hoka", "nike")))
+    sale, original = coerce_prices(F.col("price_sale"), F.col("price_original"), F.col("profile"))
+    clipped = F.when(F.col("profile") == "nike", F.greatest(number_or_zero(F.col("price_original")), F.lit(0.0))) \
+        .otherwise(number_or_zero(F.col("price_original")))
+    return rows.select(*ROW_KEY, sale.alias("price_sale"), original.alias("price_original"),
+                       (clipped <= 0).alias("fell_back"))
+
+
+def fill_missing_image_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Hoka lines: a missing image becomes the placeholder image."""
+    rows = _one_per_line(_rows(spark, tables).where(F.col("profile") == "hoka"))
+    return rows.select(*ROW_KEY, filled_image(F.col("image")).alias("image"))
+
+
 def title_from_url_job(spark: SparkSession, tables: str) -> DataFrame:
     """A readable title for every distinct product URL of the raw zone."""
     urls = read_table(spark, tables, "raw_products").select("url").where(
@@ -165,3 +199,40 @@ FROM raw_products
 WHERE """ + _PROFILE_SQL + r""" = 'worldbalance' AND nullif(id, '') IS NOT NULL
 GROUP BY source_file, id
 """
+
+STAMP_BRAND_SQL = r"""
+SELECT DISTINCT source_file, line_no, """ + _PROFILE_SQL + r""" AS brand
+FROM raw_products
+WHERE """ + _PROFILE_SQL + r""" IN ('hoka', 'nike', 'worldbalance')
+"""
+
+DROP_MISSING_ID_SQL = r"""
+SELECT DISTINCT source_file, line_no, id
+FROM raw_products
+WHERE """ + _PROFILE_SQL + r""" IN ('hoka', 'nike', 'worldbalance') AND nullif(id, '') IS NOT NULL
+"""
+
+FILL_MISSING_IMAGE_SQL = r"""
+SELECT DISTINCT source_file, line_no, coalesce(nullif(image, ''), 'no_image.png') AS image
+FROM raw_products
+WHERE """ + _PROFILE_SQL + r""" = 'hoka'
+"""
+
+FALLBACK_ORIGINAL_PRICE_SQL = r"""
+WITH n AS (
+  SELECT DISTINCT source_file, line_no, """ + _PROFILE_SQL + r""" AS profile,
+    CASE WHEN regexp_full_match(trim(price_sale), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+         THEN CAST(trim(price_sale) AS DOUBLE) ELSE 0 END AS s,
+    CASE WHEN regexp_full_match(trim(price_original), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+         THEN CAST(trim(price_original) AS DOUBLE) ELSE 0 END AS o
+  FROM raw_products
+  WHERE """ + _PROFILE_SQL + r""" IN ('hoka', 'nike')),
+c AS (
+  SELECT source_file, line_no,
+    CASE WHEN profile = 'nike' THEN greatest(s, 0) ELSE s END AS s,
+    CASE WHEN profile = 'nike' THEN greatest(o, 0) ELSE o END AS o
+  FROM n)
+SELECT source_file, line_no, s AS price_sale, CASE WHEN o <= 0 THEN s ELSE o END AS price_original,
+       o <= 0 AS fell_back
+FROM c
+"""

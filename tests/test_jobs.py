@@ -210,3 +210,44 @@ def test_single_pass_clean_equals_per_store_cleaners(spark, tables_001):
     cols = one.columns
     assert one.count() == union.count()
     assert one.select(*cols).exceptAll(union.select(*cols)).count() == 0
+
+
+def test_sink_cleaned_reports_every_cleaned_file(spark, tables):
+    report = C.sink_cleaned_job(spark, tables)
+    cleaned = C.clean_all(raw_rows(read_table(spark, tables, "raw_products")))
+    want = {r["source_file"]: r["n"] for r in cleaned.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
+    got = report.collect()
+    assert {r["source_file"]: r["rows"] for r in got} == want
+    assert all("/dwid=" in r["location"] for r in got)
+
+
+def test_tag_snapshot_date_takes_date_and_brand_from_path(spark):
+    h = "s3://b/raw/2025/05/04/hoka_all_extracted.csv"
+    tagged = FA.tag_snapshot_date(C.clean_all(raw_rows(raw(spark, [line(h, 1, "1")])))).collect()
+    assert tagged[0].asDict()["dwid"] == "20250504"
+    assert (tagged[0]["year"], tagged[0]["month"], tagged[0]["day"], tagged[0]["brand"]) == (2025, 5, 4, "hoka")
+    assert list(tagged[0].asDict()) == FA.FACT_COLUMNS
+
+
+def test_sink_fact_parquet_round_trip(spark, tables):
+    got = FA.sink_fact_parquet_job(spark, tables)
+    want = read_table(spark, tables, "daily_products").select(*FA.FACT_COLUMNS)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_conform_schema_adds_absent_columns(spark):
+    from cobbler.plans.cleaning import conform
+    df = spark.createDataFrame([("1", "a")], "id string, title string")
+    out = conform(df)
+    assert set(out.columns) >= {"subTitle", "extra", "gender"}
+    assert out.collect()[0]["extra"] is None
+    with pytest.raises(ValueError):
+        conform(spark.createDataFrame([("a",)], "title string"))
+
+
+def test_pack_extra_is_json_with_category(spark, tables):
+    from cobbler.plans import extraction as X
+    rows = X.pack_extra_job(spark, tables).collect()
+    assert rows
+    for r in rows:
+        assert "category" in json.loads(r["extra"]) or "category_path" in json.loads(r["extra"])
