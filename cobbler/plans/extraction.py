@@ -19,6 +19,7 @@ from cobbler.functions.sizes import in_size_list, listed_sizes, sort_sizes
 from cobbler.functions.text import is_blank, strip_tile_prefix, strip_ws, title_from_url
 from cobbler.functions.urls import hoka_image, hoka_link, worldbalance_image, worldbalance_link
 from cobbler.operators import html_parse
+from cobbler.operators.sizing import broadcast_if_within
 from cobbler.profiles import HOKA_LOCALE_BASE, NIKE_API_HOST, NIKE_SITE_BASE, WORLDBALANCE_COLLECTIONS
 from cobbler.sources.raw_zone import land_csv
 from cobbler.tables import read_table
@@ -44,8 +45,7 @@ def dispatch_requests(requests: DataFrame, categories: DataFrame) -> DataFrame:
     brand = F.coalesce(F.lower(F.col("brand")), F.lit("adidas"))
     req = requests.select("request_id", brand.alias("brand"), F.col("category").alias("_sent"),
                           F.col("pages"), F.lower(F.col("category")).alias("_lower"))
-    # The category dimension is small and fixed, so it is broadcast.
-    req = req.join(F.broadcast(names), F.col("_lower") == F.col("_name"), "left")
+    req = req.join(broadcast_if_within(names), F.col("_lower") == F.col("_name"), "left")
     pages_t = F.trim(F.col("pages"))
     num = F.when(F.col("pages").isNull(), F.lit(-1)).when(pages_t.rlike(r"^[+-]?[0-9]+$"), pages_t.try_cast("int"))
     missing_cat = F.col("_sent").isNull() | (F.col("_sent") == "")
@@ -65,9 +65,13 @@ def dispatch_requests(requests: DataFrame, categories: DataFrame) -> DataFrame:
 def category_frontier(dispatched: DataFrame, categories: DataFrame) -> DataFrame:
     """Listing URLs of every accepted request, numbered by category order then size order."""
     acc = dispatched.where(F.col("accepted")).select("request_id", "brand", "category")
-    cats = categories.select(F.col("brand").alias("_b"), F.col("category").alias("_c"), "ord", "size_urls")
-    cond = (F.col("brand") == F.col("_b")) & ((F.col("category") == "all") | (F.col("category") == F.col("_c")))
-    j = acc.join(F.broadcast(cats), cond, "left").withColumn("category", F.coalesce(F.col("_c"), F.col("category")))
+    cats = broadcast_if_within(
+        categories.select(F.col("brand").alias("_b"), F.col("category").alias("_c"), "ord", "size_urls"))
+    # "all" takes every category of its brand, anything else its own: two equi-joins.
+    every = acc.where(F.col("category") == "all").join(cats, F.col("brand") == F.col("_b"), "left")
+    one = acc.where(~F.coalesce(F.col("category") == "all", F.lit(False))) \
+        .join(cats, (F.col("brand") == F.col("_b")) & (F.col("category") == F.col("_c")), "left")
+    j = every.unionByName(one).withColumn("category", F.coalesce(F.col("_c"), F.col("category")))
     nike = j.where(F.col("brand") == "nike").select(
         "request_id", "brand", "category", "ord", F.posexplode("size_urls").alias("_pos", "_size"))
     nike = nike.select("request_id", "brand", "category", "ord", "_pos", F.col("_size.label").alias("size_label"),
@@ -104,7 +108,8 @@ def with_category_attributes(df: DataFrame, categories: DataFrame) -> DataFrame:
     cats = categories.select(F.col("brand").alias("_cb"), F.col("category").alias("_cc"),
                              F.col("gender").alias("_g"), F.col("age_group").alias("_a"),
                              F.col("subTitle").alias("_s"), F.lit(True).alias("_hit"))
-    j = df.join(F.broadcast(cats), (F.col("brand") == F.col("_cb")) & (F.col("category") == F.col("_cc")), "left")
+    j = df.join(broadcast_if_within(cats), (F.col("brand") == F.col("_cb")) & (F.col("category") == F.col("_cc")),
+                "left")
     return j.withColumn("gender", F.coalesce(F.col("_g"), empty_strings())) \
         .withColumn("age_group", F.coalesce(F.col("_a"), F.lit(""))) \
         .withColumn("subTitle", F.when(F.col("_hit"), F.col("_s"))
@@ -388,7 +393,7 @@ def merge_size_variants(flat: DataFrame, categories: DataFrame) -> DataFrame:
     cats = categories.where(F.col("brand") == "nike").select(
         F.col("category").alias("_cc"), F.col("ord").alias("_ord"),
         F.transform("size_urls", lambda s: s["label"]).alias("_labels"))
-    j = flat.where(F.col("id").isNotNull()).join(F.broadcast(cats), F.col("category") == F.col("_cc"), "left")
+    j = flat.where(F.col("id").isNotNull()).join(broadcast_if_within(cats), F.col("category") == F.col("_cc"), "left")
     order = F.struct(F.coalesce(F.col("_ord"), F.lit(1 << 30)).alias("o"),
                      F.coalesce(F.array_position("_labels", F.col("size_label")), F.lit(1 << 30)).alias("s"),
                      F.col("position").alias("p"), F.col("page_id").alias("g"))
@@ -448,11 +453,10 @@ def land_extracted(spark: SparkSession, records: DataFrame, requests: DataFrame,
     req = req.join(latest, ["_location", "crawl_id"], "left_semi")
     order = F.struct(*[F.col(c) for c in ("page_id", "position") if c in records.columns], F.col("id"))
     rows = records.join(req, "crawl_id", "inner")
-    produced = {r["crawl_id"] for r in records.select("crawl_id").distinct().collect()}
-    wanted = [r["crawl_id"] for r in dispatched.where(F.col("accepted") & (F.col("brand") == brand))
-              .select("request_id").withColumnRenamed("request_id", "crawl_id").collect()]
-    empty = sorted(c for c in wanted if c not in produced)
-    if not produced:
+    # Only the crawls without records (errors, reported by id) come back to the driver.
+    wanted = dispatched.where(F.col("accepted") & (F.col("brand") == brand)).select(F.col("request_id").alias("crawl_id"))
+    empty = sorted(r["crawl_id"] for r in wanted.join(records.select("crawl_id"), "crawl_id", "left_anti").collect())
+    if records.limit(1).count() == 0:
         return spark.createDataFrame([], "location string, path string, rows bigint"), empty
     return land_csv(rows, zone, F.col("_location"), order), empty
 

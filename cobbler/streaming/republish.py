@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cobbler.operators.sizing import broadcast_if_within
 from cobbler.sources.fact_store import spread_by
 
 
@@ -45,5 +46,5 @@ def read_current(spark: SparkSession, root: str, columns: list[str], schema: str
         return spark.createDataFrame([], schema)
     units = spark.read.option("basePath", f"{root}/units").schema(
         f"{schema}, unit string, build bigint").parquet(f"{root}/units")
-    # One manifest row per unit: small enough to broadcast.
-    return units.join(F.broadcast(live), ["unit", "build"], "left_semi").select(*columns)
+    # One manifest row per unit: broadcast while the count of units stays within the bound.
+    return units.join(broadcast_if_within(live), ["unit", "build"], "left_semi").select(*columns)
