@@ -6,7 +6,6 @@ from pyspark.sql import Column, functions as F
 
 # Unicode-aware white space; `(?U)` makes `\s` cover no-break spaces too.
 WHITE_SPACE_RUN = r"(?U)\s+"
-EDGE_WHITE_SPACE = r"(?U)^\s+|\s+$"
 
 # Leading gender words.  Tile titles accept curly apostrophes and a bare "Kids'";
 # the cleaner accepts only straight apostrophes.
@@ -14,9 +13,15 @@ TILE_TITLE_PREFIX = r"(?iU)^\s*(men['’]s|women['’]s|kids['’]?|kid['’]s)\
 CLEAN_TITLE_PREFIX = r"(?iU)^\s*(men's|women's|kids?|kid's)\s+"
 
 
+# The Unicode White_Space characters (what `(?U)\s` matches), for trimming ends.
+WHITE_SPACE_CHARS = ("\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+                     + "".join(chr(c) for c in range(0x2000, 0x200b))
+                     + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_ws(c: Column) -> Column:
     """Trim Unicode white space at both ends (Spark's trim removes only spaces)."""
-    return F.regexp_replace(c, EDGE_WHITE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def empty_to_null(c: Column) -> Column:
