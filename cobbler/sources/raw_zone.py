@@ -2,8 +2,9 @@
 
 A file lives at `<zone>/<bucket>/raw/YYYY/MM/DD/<brand>_<category>_extracted.csv`
 and mirrors the object key `s3://<bucket>/raw/...`.  Spark writes every file as
-a folder holding one part file, so a file is read back by one task in order and
-its line numbers follow the order written.
+a folder of headered part files, each a contiguous run of the file's lines,
+whose names sort in line order; a reader numbers lines across the parts in name
+order, so line numbers follow the order written.
 """
 
 from __future__ import annotations
@@ -73,9 +74,11 @@ def land_csv(df: DataFrame, zone: str, location: Column, order: Column,
     """Write each location's rows, in `order`, as one headered CSV under `zone`.
 
     Returns one row per written file (location, path).  Empty input is an error
-    and writes nothing.  Rows are hash-partitioned by location, so one task
-    writes each file and keeps its rows in order while files spread over all
-    tasks; files are then published by renaming their folders (metadata only).
+    and writes nothing.  Rows are range-partitioned by (location, order): small
+    files spread over all tasks, and a file holding a large share of the rows
+    spans several consecutive partitions, each writing one contiguous part whose
+    name (its partition number) sorts in line order.  Files are then published
+    by renaming their folders (metadata only).
     """
     columns = columns or PRODUCT_COLUMNS
     spark = df.sparkSession
@@ -88,7 +91,7 @@ def land_csv(df: DataFrame, zone: str, location: Column, order: Column,
     if keyed.limit(1).count() == 0:
         raise ValueError("nothing to land: the input has no rows")
     staging = f"{zone.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    (keyed.repartition(F.col(_KEY))
+    (keyed.repartitionByRange(F.col(_KEY), F.col("_order"))
           .sortWithinPartitions(_KEY, "_order")
           .select(_KEY, *columns)
           .write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)

@@ -193,6 +193,26 @@ def test_csv_round_trip_is_lossless(spark):
         sink_raw_csv(raw(spark, []), new_work_dir(spark, "zone-empty"))
 
 
+def test_large_file_lands_as_ordered_parts(spark):
+    import glob
+    hot = "s3://b/raw/2025/05/04/hoka_all_extracted.csv"
+    small = "s3://b/raw/2025/05/04/nike_all_extracted.csv"
+    rows = [line(hot, n, str(n), f"t{n}") for n in range(1, 401)] + [line(small, 1, "1", "s")]
+    zone = new_work_dir(spark, "zone-parts")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        sink_raw_csv(raw(spark, rows).repartition(5), zone)
+    finally:
+        spark.conf.set(key, before)
+    local = zone.removeprefix("file:")
+    parts = glob.glob(f"{local}/b/raw/2025/05/04/hoka_all_extracted.csv/*.csv")
+    assert len(parts) > 1
+    back = read_raw_csv(spark, zone, zone).where(F.col("source_file") == hot).collect()
+    assert sorted((r["line_no"], r["title"]) for r in back) == [(n, f"t{n}") for n in range(1, 401)]
+
+
 def test_results_do_not_depend_on_partitioning(spark, tables):
     rows = raw_rows(read_table(spark, tables, "raw_products"))
     a = C.clean_all(rows)
