@@ -1,9 +1,10 @@
 """Incremental extraction: keep each crawl's product records current as its pages land.
 
-The source is the landing log of fetched responses.  Each micro-batch finds
-the crawls its pages belong to and re-extracts those crawls from every page
-landed so far, so the result never depends on batch boundaries or on arrival
-order; records of a crawl are published as a new build of that crawl.
+The source is the landing log of fetched responses, partitioned by crawl.
+Each micro-batch finds the crawls its pages belong to and re-extracts those
+crawls from every page landed so far (reading only their partitions), so the
+result never depends on batch boundaries or on arrival order; records of a
+crawl are published as a new build of that crawl.
 """
 
 from __future__ import annotations
@@ -30,8 +31,15 @@ def extract_crawls(landed: DataFrame, categories: DataFrame, requests: DataFrame
                          extract_nike(landed, categories, dispatched)).select(*RECORD_COLUMNS)
 
 
+def land_pages(pages: DataFrame, landing: str) -> None:
+    """Append fetched responses to the log, partitioned by crawl."""
+    cols = [c.split()[0] for c in LANDED_SCHEMA.split(", ")]
+    pages.select(*cols).write.mode("append").partitionBy("crawl_id").parquet(landing)
+
+
 def rebuild_crawls(spark: SparkSession, landing: str, categories: DataFrame, requests: DataFrame, root: str,
                    batch: DataFrame, build: int) -> None:
+    # The crawls of one batch: one small row per crawl.
     crawls = [r["crawl_id"] for r in batch.select("crawl_id").distinct().collect()]
     if not crawls:
         return

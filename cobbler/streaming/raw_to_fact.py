@@ -1,10 +1,11 @@
 """Incremental fact build: as raw files land, republish every day they touch.
 
 The source is a landing log of raw rows (the shape of the raw zone rows, one
-appended set of rows per landed file).  Each micro-batch finds the snapshot
-days its files belong to, rebuilds those days from every file landed so far
-(late files included), gates them, and publishes a new build of each day.  A
-day whose gate now fails has no rows, even if an earlier build passed.
+appended set of rows per landed file), partitioned by snapshot day (`dwid`).
+Each micro-batch finds the snapshot days its files belong to, rebuilds those
+days from every file landed so far (late files included), gates them, and
+publishes a new build of each day; the rebuild reads only those day partitions.
+A day whose gate now fails has no rows, even if an earlier build passed.
 """
 
 from __future__ import annotations
@@ -27,12 +28,22 @@ FACT_SCHEMA = ("dwid string, year int, month int, day int, brand string, id stri
                "age_group string, extra string")
 
 
+LOG_SCHEMA = f"{LANDING_SCHEMA}, dwid string"
+
+
+def land_raw_rows(rows: DataFrame, landing: str) -> None:
+    """Append landed raw rows to the log, partitioned by the snapshot day of their file."""
+    rows.select(*[c.split()[0] for c in LANDING_SCHEMA.split(", ")]) \
+        .withColumn("dwid", dwid_from_path(F.col("source_file"))) \
+        .write.mode("append").partitionBy("dwid").parquet(landing)
+
+
 def rebuild_days(spark: SparkSession, landing: str, fact_root: str, batch: DataFrame, build: int) -> None:
-    days = [r["dwid"] for r in batch.select(dwid_from_path(F.col("source_file")).alias("dwid")).distinct().collect()]
+    # The days of one batch: one small row per day.
+    days = [r["dwid"] for r in batch.select("dwid").distinct().collect()]
     if not days:
         return
-    landed = spark.read.schema(LANDING_SCHEMA).parquet(landing)
-    touched = landed.where(dwid_from_path(F.col("source_file")).isin(days))
+    touched = spark.read.schema(LOG_SCHEMA).parquet(landing).where(F.col("dwid").isin(days)).drop("dwid")
     rows = day_rows(clean_all(raw_rows(touched))).cache()
     try:
         verdicts = {r["dwid"]: r["passed"] for r in gate_report(rows).collect()}
@@ -45,8 +56,8 @@ def rebuild_days(spark: SparkSession, landing: str, fact_root: str, batch: DataF
 def start_raw_to_fact(spark: SparkSession, landing: str, fact_root: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Start the stream over the landing log; with `available_now` it stops once caught up."""
-    stream = spark.readStream.schema(LANDING_SCHEMA).parquet(landing)
-    writer = (stream.select("source_file").writeStream
+    stream = spark.readStream.schema(LOG_SCHEMA).parquet(landing)
+    writer = (stream.select("dwid").writeStream
               .option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: rebuild_days(spark, landing, fact_root, df, batch_id)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
