@@ -271,3 +271,22 @@ def test_pack_extra_is_json_with_category(spark, tables):
     assert rows
     for r in rows:
         assert "category" in json.loads(r["extra"]) or "category_path" in json.loads(r["extra"])
+
+
+def test_broadcast_only_within_bound(spark):
+    from cobbler.operators.sizing import broadcast_if_within
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(10).withColumnRenamed("id", "k")
+
+        def plan(df):
+            return df._jdf.queryExecution().executedPlan().toString()
+
+        assert "BroadcastHashJoin" in plan(big.join(broadcast_if_within(small, 10), "k"))
+        assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_within(small, 9), "k"))
+        assert big.join(broadcast_if_within(small, 9), "k").count() == 10
+    finally:
+        spark.conf.set(key, before)
