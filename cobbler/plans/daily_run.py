@@ -2,8 +2,8 @@
 
 Every accepted request is extracted from its landed pages and landed as one
 raw CSV per crawl.  The raw files are read back from the zone (so cleaning sees
-exactly what was landed), cleaned per store profile into the clean zone,
-checked with the profile's suite, and only files that pass every check are
+exactly what was landed), cleaned in one pass under each file's store profile
+into the clean zone, checked with the profile's suite, and only files that pass every check are
 published.  Failing files stay where they are and are reported.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cobbler.functions.paths import dwid_from_path
 from cobbler.operators.quality import gate, suite_report
-from cobbler.plans.cleaning import clean_profile, publish_cleaned
+from cobbler.plans.cleaning import clean_all, publish_cleaned
 from cobbler.plans.extraction import dispatch_requests, extract_hoka, extract_nike, extract_worldbalance, land_extracted
 from cobbler.sources.fact_store import spread_by
 from cobbler.sources.raw_zone import scan_product_csv
@@ -35,16 +35,13 @@ def brand_daily_run(spark: SparkSession, landed: DataFrame, categories: DataFram
         _, empty = land_extracted(spark, records, requests, dispatched, brand, zone)
         errors.extend((c, brand) for c in empty)
     rows = scan_product_csv(spark, zone, zone, scheme="/")
-    reports, cleaned_parts = [], []
-    for profile in EXTRACTORS:
-        back, _ = publish_cleaned(spark, clean_profile(rows, profile), f"{root}/clean/profile={profile}")
-        cleaned_parts.append(back)
-        reports.append(suite_report(back, profile))
+    # Every store is cleaned in one pass and written once; each suite reads its store's rows.
+    cleaned, _ = publish_cleaned(spark, clean_all(rows), f"{root}/clean")
+    reports = [suite_report(cleaned.where(F.col("brand") == profile), profile) for profile in EXTRACTORS]
     report = reports[0].unionByName(reports[1]).unionByName(reports[2])
     verdicts = gate(report).checkpoint()
     passing = verdicts.where("passed").select("source_file")
     published = f"{root}/published"
-    cleaned = cleaned_parts[0].unionByName(cleaned_parts[1]).unionByName(cleaned_parts[2])
     (spread_by(cleaned.join(passing, "source_file", "left_semi")
                .withColumn("dwid", dwid_from_path(F.col("source_file"))), ["dwid"])
             .write.mode("append").partitionBy("dwid").parquet(published))

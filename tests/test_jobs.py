@@ -290,3 +290,16 @@ def test_broadcast_only_within_bound(spark):
         assert big.join(broadcast_if_within(small, 9), "k").count() == 10
     finally:
         spark.conf.set(key, before)
+
+
+def test_daily_run_publishes_only_passing_files(spark, tables):
+    from cobbler.plans import daily_run as D
+    root = new_work_dir(spark, "daily-run-test")
+    out = D.brand_daily_run(spark, read_table(spark, tables, "landed_pages"), read_table(spark, tables, "categories"),
+                            read_table(spark, tables, "extract_requests"), root).collect()
+    files = [r for r in out if not r["source_file"].startswith("crawl ")]
+    assert files and all(r["published"] == r["passed"] for r in out)
+    published = spark.read.parquet(f"{root}/published")
+    got = {r["source_file"]: r["n"] for r in published.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got == {r["source_file"]: r["rows"] for r in files if r["passed"]}
+    assert all(r["failed_checks"] == [] for r in files if r["passed"])
