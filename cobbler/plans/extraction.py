@@ -223,8 +223,9 @@ def crawl_detail_sizes(landed: DataFrame) -> DataFrame:
         .select("page_id", "crawl_id", "url", "status")
     w = Window.partitionBy("crawl_id", "url").orderBy("page_id")
     first = details.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-    usable = first.where(F.coalesce(F.col("status") < 400, F.lit(False))).select("page_id")
-    parsed = detail_sizes(landed.join(usable, "page_id", "left_semi"))
+    # Every usable detail page is parsed where it was read, and only the slim parsed
+    # sizes are joined to the first rows, so page bodies are not shuffled for the join.
+    parsed = detail_sizes(landed)
     return first.join(parsed.select("page_id", F.col("sizes").alias("_detail_sizes")), "page_id", "left") \
         .select("crawl_id", "url", F.coalesce(F.col("_detail_sizes"), empty_strings()).alias("_detail_sizes"))
 
