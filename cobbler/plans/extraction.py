@@ -91,6 +91,11 @@ def accepted_crawls(dispatched: DataFrame) -> DataFrame:
     return dispatched.where(F.col("accepted")).select(F.col("request_id").alias("crawl_id"), "num_pages")
 
 
+def of_accepted_crawls(pages: DataFrame, dispatched: DataFrame) -> DataFrame:
+    """Pages of accepted crawls; the crawl ids (one per request) are broadcast within the bound."""
+    return pages.join(broadcast_if_within(accepted_crawls(dispatched).select("crawl_id")), "crawl_id", "left_semi")
+
+
 # ---- usable responses and category attributes --------------------------------
 
 def usable_pages(landed: DataFrame) -> DataFrame:
@@ -241,7 +246,7 @@ def backfill_sizes(records: DataFrame, landed: DataFrame) -> DataFrame:
 def extract_hoka(landed: DataFrame, categories: DataFrame, dispatched: DataFrame | None = None) -> DataFrame:
     pages = hoka_listing_pages(landed)
     if dispatched is not None:
-        pages = pages.join(accepted_crawls(dispatched).select("crawl_id"), "crawl_id", "left_semi")
+        pages = of_accepted_crawls(pages, dispatched)
     records = backfill_sizes(tile_records(raw_tiles(pages), categories), landed)
     return records.select("crawl_id", "page_id", "position", "id", "title", "subTitle", "url", "image",
                           "price_sale", "price_original", "gender", "age_group", "brand",
@@ -318,7 +323,7 @@ def pagination_cutoff(landed: DataFrame, dispatched: DataFrame) -> DataFrame:
 
 def extract_worldbalance(landed: DataFrame, categories: DataFrame, dispatched: DataFrame) -> DataFrame:
     crawls = accepted_crawls(dispatched)
-    landed = landed.join(crawls.select("crawl_id"), "crawl_id", "left_semi")
+    landed = of_accepted_crawls(landed, dispatched)
     frontier = page_frontier(max_page_number(landed))
     kept = cut_pages(frontier, collection_pages(landed), crawls)
     return card_records(kept, categories).select("crawl_id", "page_id", "position", *RECORD_COLUMNS)
@@ -629,8 +634,7 @@ def extract_embedded_api_url_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _accepted_nike_pages(landed: DataFrame, dispatched: DataFrame) -> DataFrame:
-    return landed.where(F.col("brand") == "nike") \
-        .join(accepted_crawls(dispatched).select("crawl_id"), "crawl_id", "left_semi")
+    return of_accepted_crawls(landed.where(F.col("brand") == "nike"), dispatched)
 
 
 def flatten_product_json_job(spark: SparkSession, tables: str) -> DataFrame:
