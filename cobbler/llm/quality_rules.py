@@ -23,6 +23,7 @@ STOP_WORDS = (
     "le la de et des les un une en que qui du au pour par dans sur est il elle "
     "der die das und ist den von mit zu ein eine im auf für nicht sich dem "
     "el los las y del se por con una no para es su lo al").split()
+STOP_WORDS += [w.capitalize() for w in STOP_WORDS]
 WINDOW = 5
 
 
@@ -43,19 +44,21 @@ RULES = (
 )
 
 
-def _count_of(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
-
-
 def _repeated_words(tokens: Column) -> Column:
     """Words that lie in a window of five words found twice or more in the text.
 
-    Windows are compared by 64-bit hash.  Sorting them with their positions puts
-    equal ones side by side; each repeated window then adds the words that the
-    next repeated window doesn't cover.
+    Windows are compared by 64-bit hash, put together from the hashes of words and
+    of word pairs.  Sorting them with their positions puts equal ones side by side;
+    each repeated window then adds the words that the next one doesn't cover.
     """
-    n = F.greatest(F.size(tokens) - (WINDOW - 1), F.lit(0))
-    windows = F.transform(F.arrays_zip(*[F.slice(tokens, k + 1, n) for k in range(WINDOW)]), lambda w: F.xxhash64(w))
+    def joined(a: Column, b: Column) -> Column:
+        return F.zip_with(a, b, lambda x, y: F.xxhash64(x, y))
+
+    def windows(word: Column) -> Column:
+        n = F.size(word)
+        pairs = joined(word, F.slice(word, 2, n))
+        fours = let(pairs, lambda p: joined(p, F.slice(p, 3, n)))
+        return F.slice(joined(fours, F.slice(word, WINDOW, n)), 1, F.greatest(n - (WINDOW - 1), F.lit(0)))
 
     def covered(hashes: Column) -> Column:
         by_hash = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -66,29 +69,25 @@ def _repeated_words(tokens: Column) -> Column:
             F.zip_with(p, F.slice(p, 2, F.size(p)), lambda a, b: F.least(b - a, F.lit(WINDOW))),
             F.lit(0), lambda total, step: total + step))
 
-    return let(windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
+    return let(let(F.transform(tokens, lambda w: F.xxhash64(w)), windows), lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
 
 
 def measures(text: Column) -> Column:
     """One struct of whole-number measures of a text."""
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    plain = words(F.translate(F.lower(text), ".,;:!?\"()", ""))
 
     def of_words(tokens: Column) -> Column:
-        return F.struct(F.size(tokens).alias("n"), _repeated_words(tokens).alias("repeated"))
-
-    def combined(w: Column) -> Column:
         return let(lines, lambda found: F.struct(
-            w["n"].cast("long").alias("n_words"),
-            F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
-            _count_of(text, SYMBOLS).cast("long").alias("n_symbols"),
+            F.size(tokens).cast("long").alias("n_words"),
+            F.length(F.array_join(tokens, "")).cast("long").alias("word_chars"),
+            F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
             (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
-            w["repeated"].cast("long").alias("n_repeat_words"),
+            _repeated_words(tokens).cast("long").alias("n_repeat_words"),
             F.size(found).cast("long").alias("n_lines"),
-            F.size(F.filter(plain, lambda x: x.isin(STOP_WORDS))).cast("long").alias("n_stop_words")))
+            F.size(F.filter(tokens, lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words")))
 
-    return let(let(words(text), of_words), combined)
+    return let(words(text), of_words)
 
 
 def base_failed(m: Column) -> Column:
