@@ -191,6 +191,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
             .withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.col("component_id").isNull())))
 
 
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+    """The rows of `docs` whose document is kept, with all their columns."""
+    dropped = near_duplicates(docs, key, text, percent).filter("NOT kept").select(key)
+    return docs.join(broadcast_if_within(dropped, LISTED), key, "left_anti").select(*docs.columns)
+
+
 def near_duplicates_job(spark: SparkSession, tables: str) -> DataFrame:
     """Component of every document at a similarity of 0.85."""
     return near_duplicates(read_table(spark, tables, "documents"))
