@@ -171,7 +171,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                                                  names=["query_id", "vec_id", "score"])
 
     # One task for each graph and block: searching takes far longer than moving them.
-    tasks = pairs.repartition(index.count() * blocks)
+    tasks = pairs.repartition(max(1, index.count() * blocks))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (tasks.mapInArrow(answer, "query_id long, vec_id long, score double")
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
