@@ -7,24 +7,30 @@ so every key includes `source_file`.  Each cleaner needs one shuffle.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cobbler.functions.extra import normalize_extra
 from cobbler.functions.gender import lower_all, normalize_gender
 from cobbler.functions.prices import coerce_prices
 from cobbler.functions.text import clean_title
+from cobbler.functions.paths import dwid_from_path
 from cobbler.operators.dedupe import keep_first
 from cobbler.operators.merge import first_non_null, merged_genders
+from cobbler.sources.fact_store import spread_by
 from cobbler.sources.raw_zone import raw_rows
 from cobbler.tables import PRODUCT_COLUMNS, read_table
 from cobbler.workspace import new_work_dir
 
+log = logging.getLogger(__name__)
+
 CLEAN_COLUMNS = ["source_file", *PRODUCT_COLUMNS]
 
 # Apparel and accessory words that mark a nike listing as not a shoe (substring match).
 APPAREL_KEYWORDS = ["sportswear", "tshirt", "drifit", "t-shirt", "cap", "shorts", "short", "jacket",
                     "hoodie", "backpack", "socks", "trousers", "bag"]
-APPAREL_PATTERN = "(?iu)(" + "|".join(k.replace("-", r"\-") for k in APPAREL_KEYWORDS) + ")"
+APPAREL_PATTERN = "(?iu)(" + "|".join(APPAREL_KEYWORDS) + ")"
 
 
 def conform(df: DataFrame, require_id: bool = True) -> DataFrame:
@@ -132,6 +138,12 @@ def clean_all(rows: DataFrame) -> DataFrame:
         F.when(wb, F.col(f"_wb_{c}")).otherwise(F.col(f"_first.{c}")).alias(c) for c in kept])
 
 
+def write_by_day(cleaned: DataFrame, root: str) -> None:
+    """Write rows as Parquet partitioned by snapshot day; only the days at hand are replaced."""
+    (spread_by(cleaned.withColumn("dwid", dwid_from_path(F.col("source_file"))), ["dwid"])
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dwid").parquet(root))
+
+
 def publish_cleaned(spark: SparkSession, cleaned: DataFrame, clean_root: str) -> tuple[DataFrame, DataFrame]:
     """Write cleaned rows to the clean zone (never over the raw file) and read them back.
 
@@ -139,11 +151,7 @@ def publish_cleaned(spark: SparkSession, cleaned: DataFrame, clean_root: str) ->
     a day reads only that day.  Returns (rows, report) where the report gives
     each file's cleaned row count and location.
     """
-    from cobbler.functions.paths import dwid_from_path
-    from cobbler.sources.fact_store import spread_by
-
-    (spread_by(cleaned.withColumn("dwid", dwid_from_path(F.col("source_file"))), ["dwid"])
-            .write.mode("overwrite").partitionBy("dwid").parquet(clean_root))
+    write_by_day(cleaned, clean_root)
     back = spark.read.parquet(clean_root)
     report = back.groupBy("source_file", "dwid").agg(F.count(F.lit(1)).alias("rows")) \
         .select("source_file", "rows", F.concat(F.lit(clean_root.rstrip("/") + "/dwid="), F.col("dwid")).alias("location"))
@@ -160,7 +168,9 @@ def sink_cleaned_job(spark: SparkSession, tables: str) -> DataFrame:
 def _clean_job(spark: SparkSession, tables: str, profile: str) -> DataFrame:
     rows = raw_rows(read_table(spark, tables, "raw_products"))
     cleaned = clean_profile(rows, profile)
-    back, _ = publish_cleaned(spark, cleaned, new_work_dir(spark, f"clean-{profile}"))
+    back, report = publish_cleaned(spark, cleaned, new_work_dir(spark, f"clean-{profile}"))
+    for r in report.orderBy("source_file").toLocalIterator():
+        log.info("%s: %d rows in %s", r["source_file"], r["rows"], r["location"])
     return back
 
 

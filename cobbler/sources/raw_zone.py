@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -20,7 +21,8 @@ from cobbler.functions.paths import profile_from_path
 from cobbler.functions.text import empty_to_null
 from cobbler.tables import PRODUCT_COLUMNS
 
-RAW_SCHEMA = ", ".join(f"`{c}` string" for c in PRODUCT_COLUMNS)
+# Columns that a raw file can have at most; a wider one is an error.
+WIDEST = 64
 
 # CSV dialect of the raw zone: doubled quotes, multi-line cells, no trimming.
 CSV_WRITE_OPTIONS = {
@@ -34,7 +36,7 @@ CSV_WRITE_OPTIONS = {
     "nullValue": "",
 }
 CSV_READ_OPTIONS = {
-    "header": "true",
+    "header": "false",        # headers differ between files; the reader below assigns cells by name
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
@@ -78,7 +80,8 @@ def land_csv(df: DataFrame, zone: str, location: Column, order: Column,
     files spread over all tasks, and a file holding a large share of the rows
     spans several consecutive partitions, each writing one contiguous part whose
     name (its partition number) sorts in line order.  Files are then published
-    by renaming their folders (metadata only).
+    by renaming their folders (metadata only).  A file already at a location is
+    moved aside first, so landing again leaves the same files as landing once.
     """
     columns = columns or PRODUCT_COLUMNS
     spark = df.sparkSession
@@ -100,91 +103,95 @@ def land_csv(df: DataFrame, zone: str, location: Column, order: Column,
     Path = jvm.org.apache.hadoop.fs.Path
     stage_path = Path(staging)
     fs = stage_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    landed = []
-    for st in fs.listStatus(stage_path):
-        name = st.getPath().getName()
-        if not (st.isDirectory() and name.startswith(f"{_KEY}=")):
-            continue
-        rel = unquote(name[len(_KEY) + 1:])
-        target = f"{zone.rstrip('/')}/{rel}"
-        tpath = Path(target)
-        fs.mkdirs(tpath.getParent())
-        if fs.exists(tpath):
-            raise FileExistsError(f"raw file already landed: {target}")
-        if not fs.rename(st.getPath(), tpath):
+    replaced = f"{zone.rstrip('/')}/_replaced-{uuid.uuid4().hex[:12]}"
+
+    def publish(folder) -> tuple[str, str]:
+        rel = unquote(folder.getName()[len(_KEY) + 1:])
+        target = Path(f"{zone.rstrip('/')}/{rel}")
+        fs.mkdirs(target.getParent())
+        if fs.exists(target):
+            aside = Path(f"{replaced}/{rel}")
+            fs.mkdirs(aside.getParent())
+            fs.rename(target, aside)
+        if not fs.rename(folder, target):
             raise OSError(f"could not publish {target}")
-        landed.append((rel, target))
-    return spark.createDataFrame(landed, "location string, path string")
+        return rel, target.toString()
+
+    folders = [st.getPath() for st in fs.listStatus(stage_path) if st.getPath().getName().startswith(f"{_KEY}=")]
+    with ThreadPoolExecutor(16) as publishers:
+        return spark.createDataFrame(list(publishers.map(publish, folders)), "location string, path string")
 
 
-def sink_raw_csv(raw_products: DataFrame, zone: str) -> DataFrame:
+def sink_raw_csv(raw_products: DataFrame, zone: str, columns: list[str] | None = None) -> DataFrame:
     """Land raw-zone rows as CSV files mirroring their `source_file` keys."""
-    return land_csv(raw_products, zone, relative_location(F.col("source_file")), F.col("line_no"))
+    return land_csv(raw_products, zone, relative_location(F.col("source_file")), F.col("line_no"), columns)
 
 
-def read_raw_csv(spark: SparkSession, paths: str | list[str], zone: str | None = None,
-                 scheme: str = "s3://") -> DataFrame:
+def read_raw_csv(spark: SparkSession, paths: str | list[str], zone: str | None = None, scheme: str = "s3://",
+                 columns: list[str] = PRODUCT_COLUMNS, required: tuple[str, ...] = ()) -> DataFrame:
     """Read raw-zone CSV files as text with their file key and 1-based line numbers.
 
-    `source_file` is the logical file: the folder Spark wrote (when the part file
-    sits in a folder named `*.csv`) or the file itself.  With `zone` given, the
-    key is turned back into `<scheme><path below the zone>`.  `landed_at` is the
-    file's modification time.
+    Cells go to `columns` by the names in each file's header; a column that a file
+    lacks is null, and one that is `required` then fails the read.  `source_file` is
+    the logical file: the folder Spark wrote (when the part file sits in a folder
+    named `*.csv`) or the file itself.  With `zone` given, the key is turned back
+    into `<scheme><path below the zone>`.  `landed_at` is the file's column of that
+    name, else its modification time.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", "true") \
-        .option("pathGlobFilter", "*.[cC][sS][vV]").schema(RAW_SCHEMA)
-    df = reader.csv(paths)
-    file_path = F.col("_metadata.file_path")
+    cells = [f"_c{i}" for i in range(WIDEST + 1)]
+    df = spark.read.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.[cC][sS][vV]") \
+        .schema(", ".join(f"{c} string" for c in cells)).csv(paths)
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     parent = F.regexp_extract(file_path, r"^(.*)/[^/]*$", 1)
     logical = F.when(F.lower(parent).endswith(".csv"), parent).otherwise(file_path)
-    df = df.select(
-        "*",
-        logical.alias("_file"),
-        file_path.alias("_part"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
+    df = df.select(F.array(*cells).alias("_cells"), logical.alias("_file"), file_path.alias("_part"),
+                   F.col("_metadata.file_modification_time").alias("_written"), F.monotonically_increasing_id().alias("_row"))
     if zone is not None:
-        root = zone.rstrip("/")
-        rel = F.regexp_replace(F.col("_file"), r"^(file:)?/*" , "/")
-        zone_rel = F.regexp_replace(F.lit(root), r"^(file:)?/*", "/")
+        rel = F.regexp_replace(F.col("_file"), r"^(file:)?/*", "/")
+        zone_rel = F.regexp_replace(F.lit(zone.rstrip("/")), r"^(file:)?/*", "/")
         source = F.when(rel.startswith(F.concat(zone_rel, F.lit("/"))),
-                        F.concat(F.lit(scheme), rel.substr(F.length(zone_rel) + 2, F.lit(1 << 30)))) \
-                  .otherwise(F.col("_file"))
+                        F.concat(F.lit(scheme), rel.substr(F.length(zone_rel) + 2, F.lit(1 << 30)))).otherwise(F.col("_file"))
     else:
         source = F.col("_file")
-    out = number_lines(df).withColumn("source_file", source)
-    return out.select("source_file", "line_no", *[empty_to_null(F.col(c)).alias(c) for c in PRODUCT_COLUMNS],
-                      "landed_at")
+    rows = with_headers(df, required)
+
+    def named(c: str) -> Column:
+        return empty_to_null(F.get("_cells", F.array_position("_header", c).cast("int") - 1)).alias(c)
+
+    return rows.select(source.alias("source_file"), "line_no", *[named(c) for c in columns],
+                       F.coalesce(named("landed_at").try_cast("timestamp"), F.col("_written")).alias("landed_at"))
 
 
-# Up to this many part files, the per-part offsets are broadcast to number lines
-# without shuffling the rows; beyond it a window over each file is used.
-BROADCAST_PART_FILES = 200_000
+# Up to this many part files, their headers and offsets are broadcast, so the rows aren't shuffled.
+BROADCAST_PART_FILES = 100_000
 
 
-def number_lines(df: DataFrame) -> DataFrame:
-    """1-based line numbers within each logical file, in read order.
+def with_headers(df: DataFrame, required: tuple[str, ...] = ()) -> DataFrame:
+    """Data rows with their part file's header and 1-based line numbers within each logical file.
 
-    A CSV file with multi-line cells is read whole by one task, so within a part
-    file the row id increases with the line.  Each part file's first row id and
-    row count (one small row per part) give every row its line number; parts of
-    one logical file follow each other in name order.
+    A CSV file with multi-line cells is read whole by one task, so within a part file
+    the row id increases with the line, and the first row is the header.  Parts of one
+    logical file follow each other in name order.
     """
-    parts = df.groupBy("_file", "_part").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    parts = df.groupBy("_file", "_part").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"),
+                                             F.min_by("_cells", "_row").alias("_header"))
     w = Window.partitionBy("_file").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).select("_part", "_first", "_offset")
+    fault = F.when(F.element_at("_header", -1).isNotNull(), F.lit(f"more than {WIDEST} columns"))
+    for c in required:
+        fault = F.coalesce(fault, F.when(~F.coalesce(F.array_contains("_header", c), F.lit(False)), F.lit(f"no {c} column")))
+    parts = parts.select("_part", "_first", F.coalesce(F.sum(F.col("_n") - 1).over(w), F.lit(0)).alias("_offset"),
+                         F.when(fault.isNotNull(), F.raise_error(F.concat(F.col("_file"), F.lit(": "), fault)).cast("array<string>"))
+                         .otherwise(F.col("_header")).alias("_header"))
     if len(df.inputFiles()) <= BROADCAST_PART_FILES:
-        j = df.join(F.broadcast(parts), "_part")
-        return j.withColumn("line_no", (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("bigint"))
-    w2 = Window.partitionBy("_file").orderBy("_part", "_row")
-    return df.withColumn("line_no", F.row_number().over(w2).cast("bigint"))
+        parts = F.broadcast(parts)
+    return df.join(parts, "_part").where(F.col("_row") > F.col("_first")) \
+        .withColumn("line_no", (F.col("_offset") + F.col("_row") - F.col("_first")).cast("bigint"))
 
 
 def scan_product_csv(spark: SparkSession, paths: str | list[str], zone: str | None = None,
-                     scheme: str = "s3://") -> DataFrame:
+                     scheme: str = "s3://", required: tuple[str, ...] = ()) -> DataFrame:
     """Raw product rows with a declared schema: text cells, ids as text, gender decoded."""
-    df = read_raw_csv(spark, paths, zone, scheme)
+    df = read_raw_csv(spark, paths, zone, scheme, required=required)
     df = df.withColumn("profile", profile_from_path(F.col("source_file"))) \
         .withColumn("gender", decode_gender(F.col("gender")))
     return df.select("source_file", "line_no", "profile", *PRODUCT_COLUMNS, "landed_at")
