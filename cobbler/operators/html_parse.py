@@ -108,16 +108,22 @@ class _Builder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        # A bare "<" reaches this method as a piece of its own; the text around it is one text.
+        siblings = self.stack[-1].children
+        if siblings and isinstance(siblings[-1], str):
+            siblings[-1] += data
+        else:
+            siblings.append(data)
+
+    def parse_marked_section(self, i, report=1):
+        """Sections such as `<![x[...]>` mean nothing in HTML and are skipped like comments."""
+        return self.parse_bogus_comment(i)
 
 
 def parse_html(body: str | None) -> Node:
     b = _Builder()
-    try:
-        b.feed(body or "")
-        b.close()
-    except Exception:
-        pass
+    b.feed(body or "")
+    b.close()
     return b.root
 
 
@@ -185,64 +191,47 @@ def product_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 # ---- hoka detail pages --------------------------------------------------------
 
-DETAIL_SCHEMA = "page_id bigint, crawl_id bigint, url string, status int, size_candidates array<string>"
-_SIZE_TAGS = ("button", "a", "label", "span", "option")
+# What a size element may say its size in, as raw values: attributes, its text, and its labels.
+SIZE_VALUES = {"attr_value": "data-attr-value", "data_value": "data-value", "value": "value", "label": "aria-label", "title": "title"}
+DETAIL_SCHEMA = ("page_id bigint, crawl_id bigint, url string, status int, size_elements "
+                 f"array<struct<text:string,{','.join(f'{name}:string' for name in SIZE_VALUES)}>>")
+SIZE_ELEMENTS = ("button", "a", "label", "span", "option")
 
 
-def _is_size_container(n: Node) -> bool:
-    return (n.attrs.get("data-attribute-id") == "size" or "size" in n.classes or "product-size" in n.classes
-            or n.attrs.get("data-attr") == "size")
+def _holds_sizes(n: Node) -> bool:
+    return ("size" in (n.attrs.get("data-attribute-id"), n.attrs.get("data-attr"))
+            or not n.classes.isdisjoint({"size", "product-size"}))
 
 
-def detail_size_candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Candidate size values of each detail page, before the size list is applied."""
+def detail_size_elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every element of a detail page that may name a size; a page without size blocks is searched whole."""
     for pdf in batches:
-        cands_all = []
-        for body in pdf["body"]:
-            root = parse_html(body)
-            containers = [n for n in root.iter() if _is_size_container(n)] or [root]
-            cands = []
-            for cont in containers:
-                for t in cont.find_all(_SIZE_TAGS):
-                    raw = (t.attrs.get("data-attr-value") or t.attrs.get("data-value") or t.attrs.get("value")
-                           or t.text("", strip=True) or "")
-                    val = raw.strip()
-                    if not val:
-                        val = (t.attrs.get("aria-label") or t.attrs.get("title") or "").strip()
-                    cands.append(val)
-            cands_all.append(cands)
-        yield pd.DataFrame({"page_id": pdf["page_id"], "crawl_id": pdf["crawl_id"], "url": pdf["url"],
-                            "status": pdf["status"], "size_candidates": cands_all})
+        found = []
+        for page in map(parse_html, pdf["body"]):
+            blocks = [n for n in page.iter() if _holds_sizes(n)] or [page]
+            found.append([{"text": _text_or_none(n, ""), **{name: _attr(n, attr) for name, attr in SIZE_VALUES.items()}}
+                          for block in blocks for n in block.find_all(SIZE_ELEMENTS)])
+        yield pdf.drop(columns=["body"]).assign(size_elements=found)
 
 
 # ---- world balance collection pages ------------------------------------------
 
-CARD_FIELDS = ("position int, pid string, href string, img_src string, title string, price_text string")
 CARDS_SCHEMA = ("page_id bigint, crawl_id bigint, category string, page_no int, status int, url string, "
-                f"cards array<struct<{CARD_FIELDS.replace(' int', ':int').replace(' string', ':string')}>>")
-
-
-def _cards(root: Node) -> list[dict]:
-    out = []
-    for card in root.find_all("div", "grid__item"):
-        if "data-product-id" not in card.attrs:
-            continue
-        try:
-            link = card.find("a", "grid-product__link")
-            name = card.find("div", "grid-product__title")
-            price = card.find("div", "grid-product__price")
-            img = card.find("img", "grid-product__image")
-            out.append({
-                "position": len(out) + 1,
-                "pid": card.attrs["data-product-id"].strip(),
-                "href": _attr(link, "href") or "",
-                "img_src": _attr(img, "src") or "",
-                "title": name.text("", strip=True) if name is not None else "",
-                "price_text": price.text(" ", strip=True) if price is not None else "",
-            })
-        except Exception:
-            continue
-    return out
+                "cards array<struct<position:int,pid:string,href:string,img_src:string,title:string,price_text:string>>")
+
+
+def _raw_card(position: int, card: Node) -> dict:
+    part = {name: card.find(tag, f"grid-product__{name}") for name, tag in
+            (("link", "a"), ("image", "img"), ("title", "div"), ("price", "div"))}
+    return {"position": position, "pid": card.attrs["data-product-id"], "href": _attr(part["link"], "href"),
+            "img_src": _attr(part["image"], "src"), "title": _text_or_none(part["title"], ""),
+            "price_text": _text_or_none(part["price"])}
+
+
+def _cards(page: Node) -> list[dict]:
+    """Raw values of each product card, nulls where the card lacks a part."""
+    items = [n for n in page.find_all("div", "grid__item") if "data-product-id" in n.attrs]
+    return [_raw_card(i, card) for i, card in enumerate(items, 1)]
 
 
 def collection_cards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

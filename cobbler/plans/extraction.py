@@ -11,6 +11,8 @@ the first failed or empty page.  HTML is parsed once per page in
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cobbler.functions.extra import parses_as_json
@@ -26,6 +28,8 @@ from cobbler.tables import read_table
 from cobbler.workspace import checkpoint_root, new_work_dir
 
 KNOWN_BRANDS = ("hoka", "nike", "worldbalance")
+log = logging.getLogger(__name__)
+
 RECORD_COLUMNS = ["id", "title", "subTitle", "url", "image", "price_sale", "price_original", "gender",
                   "age_group", "brand", "extra"]
 
@@ -214,12 +218,24 @@ def hoka_extra(category: Column, sizes: Column) -> Column:
     return F.to_json(F.struct(F.regexp_replace(category, "^/+", "").alias("category"), sizes.alias("sizes")))
 
 
+def first_filled(*values: Column) -> Column:
+    """The first value that is neither null nor empty."""
+    return F.coalesce(*[F.nullif(v, F.lit("")) for v in values])
+
+
+def named_size(element: Column) -> Column:
+    """The size that an element stands for: its value, else what labels it."""
+    value = strip_ws(first_filled(element["attr_value"], element["data_value"], element["value"], element["text"]))
+    return first_filled(value, strip_ws(first_filled(element["label"], element["title"])))
+
+
 def detail_sizes(landed: DataFrame) -> DataFrame:
     """Listed sizes of each usable hoka detail page."""
     pages = landed.where((F.col("brand") == "hoka") & (F.col("kind") == "detail") & (F.col("status") < 400))
     parsed = parse_pages(pages.select("page_id", "crawl_id", "url", "status", "body"),
-                         html_parse.detail_size_candidates, html_parse.DETAIL_SCHEMA)
-    return parsed.select("page_id", "crawl_id", "url", listed_sizes(F.col("size_candidates")).alias("sizes"))
+                         html_parse.detail_size_elements, html_parse.DETAIL_SCHEMA)
+    return parsed.select("page_id", "crawl_id", "url",
+                         listed_sizes(F.transform("size_elements", named_size)).alias("sizes"))
 
 
 def crawl_detail_sizes(landed: DataFrame) -> DataFrame:
@@ -264,7 +280,7 @@ def max_page_number(landed: DataFrame) -> DataFrame:
     bare = wb_pages(landed).where((F.col("page_no") == 0) & (F.col("status") == 200))
     links = parse_pages(bare.select("page_id", "crawl_id", "category", "url", "body"),
                         html_parse.pagination_links, html_parse.PAGINATION_SCHEMA)
-    digits = F.transform(F.filter("link_texts", lambda t: t.rlike("^[0-9]+$")), lambda t: t.try_cast("int"))
+    digits = F.transform(F.filter("link_texts", lambda t: t.rlike(r"^[0-9]+\z")), lambda t: t.try_cast("int"))
     return links.select("page_id", "crawl_id", "category", "url",
                         F.coalesce(F.array_max(digits), F.lit(1)).alias("n"))
 
@@ -278,15 +294,22 @@ def page_frontier(page_counts: DataFrame) -> DataFrame:
                         F.concat(F.col("url"), F.lit("?page="), F.col("page_no").cast("string")).alias("url"))
 
 
+def with_card_texts(pages: DataFrame) -> DataFrame:
+    """Card ids trimmed, and empty text for parts that a card lacks."""
+    return pages.withColumn("cards", F.transform("cards", lambda card: F.struct(
+        card["position"].alias("position"), strip_ws(card["pid"]).alias("pid"),
+        *[F.coalesce(card[c], F.lit("")).alias(c) for c in ("href", "img_src", "title", "price_text")])))
+
+
 def collection_pages(landed: DataFrame) -> DataFrame:
     """Numbered collection pages (lowest page_id per page) with their parsed cards."""
     rows = wb_pages(landed).where(F.col("page_no") >= 1).select("page_id", "crawl_id", "category", "page_no", "status")
     w = Window.partitionBy("crawl_id", "category", "page_no").orderBy("page_id")
     first = rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-    ok = first.where(F.col("status") == 200).select("page_id")
-    bodies = wb_pages(landed).join(ok, "page_id", "left_semi") \
+    # Pages are parsed where they were read; only their small card arrays are joined.
+    bodies = wb_pages(landed).where((F.col("page_no") >= 1) & (F.col("status") == 200)) \
         .select("page_id", "crawl_id", "category", "page_no", "status", "url", "body")
-    parsed = parse_pages(bodies, html_parse.collection_cards, html_parse.CARDS_SCHEMA)
+    parsed = with_card_texts(parse_pages(bodies, html_parse.collection_cards, html_parse.CARDS_SCHEMA))
     return first.join(parsed.select("page_id", "cards"), "page_id", "left")
 
 
@@ -452,27 +475,29 @@ def land_extracted(spark: SparkSession, records: DataFrame, requests: DataFrame,
     Returns the landed files and the accepted crawls of `brand` that produced no
     records: those are errors and get no file.
     """
-    req = requests.select(F.col("request_id").alias("crawl_id"), F.col("category").alias("_sent_category"),
-                          "requested_at").withColumn("_location", crawl_file_location(spark, brand))
-    # Two crawls landing at one path: the later request replaces the earlier, as an object store would.
-    latest = req.groupBy("_location").agg(F.max("crawl_id").alias("crawl_id"))
-    req = req.join(latest, ["_location", "crawl_id"], "left_semi")
+    wanted = dispatched.where(F.col("accepted") & (F.col("brand") == brand)).select(F.col("request_id").alias("crawl_id"))
+    found = wanted.join(records.select("crawl_id").distinct(), "crawl_id", "left_semi")
+    # Of this store's crawls that found something, the latest request keeps a path, as in an object store.
+    latest = Window.partitionBy("_location").orderBy(F.desc("requested_at"), F.desc("crawl_id"))
+    req = (requests.select(F.col("request_id").alias("crawl_id"), F.col("category").alias("_sent_category"), "requested_at")
+           .join(found, "crawl_id", "left_semi").withColumn("_location", crawl_file_location(spark, brand))
+           .withColumn("_age", F.row_number().over(latest)).where(F.col("_age") == 1).drop("_age"))
     order = F.struct(*[F.col(c) for c in ("page_id", "position") if c in records.columns], F.col("id"))
-    rows = records.join(req, "crawl_id", "inner")
     # Only the crawls without records (errors, reported by id) come back to the driver.
-    wanted = dispatched.where(F.col("accepted") & (F.col("brand") == brand)).select(F.col("request_id").alias("crawl_id"))
-    empty = sorted(r["crawl_id"] for r in wanted.join(records.select("crawl_id"), "crawl_id", "left_anti").collect())
+    empty = sorted(r["crawl_id"] for r in wanted.join(found, "crawl_id", "left_anti").collect())
     if records.limit(1).count() == 0:
-        return spark.createDataFrame([], "location string, path string, rows bigint"), empty
-    return land_csv(rows, zone, F.col("_location"), order), empty
+        return spark.createDataFrame([], "location string, path string"), empty
+    return land_csv(records.join(req, "crawl_id"), zone, F.col("_location"), order), empty
 
 
 def _extract_and_land(spark: SparkSession, tables: str, brand: str, extract) -> DataFrame:
     landed, categories, dispatched = _inputs(spark, tables)
     checkpoint_root(spark)
     records = extract(landed, categories, dispatched).checkpoint()
-    land_extracted(spark, records, read_table(spark, tables, "extract_requests"), dispatched, brand,
-                   new_work_dir(spark, f"raw-{brand}"))
+    _, empty = land_extracted(spark, records, read_table(spark, tables, "extract_requests"), dispatched, brand,
+                              new_work_dir(spark, f"raw-{brand}"))
+    if empty:
+        log.error("%d %s crawls found no records and have no file: %s", len(empty), brand, empty)
     return records
 
 
@@ -582,7 +607,7 @@ def usable_collection_cards(landed: DataFrame) -> DataFrame:
     """Parsed cards of every successful numbered World Balance collection page."""
     pages = wb_pages(landed).where((F.col("page_no") >= 1) & (F.col("status") == 200)) \
         .select("page_id", "crawl_id", "category", "page_no", "status", "url", "body")
-    return parse_pages(pages, html_parse.collection_cards, html_parse.CARDS_SCHEMA)
+    return with_card_texts(parse_pages(pages, html_parse.collection_cards, html_parse.CARDS_SCHEMA))
 
 
 def _wb_cards(spark: SparkSession, tables: str) -> DataFrame:
