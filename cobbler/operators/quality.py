@@ -126,6 +126,14 @@ def suite_report(df: DataFrame, suite: str, unit: str = "source_file") -> DataFr
                       "violations", "rows")
 
 
+def emptied_report(units: DataFrame, df: DataFrame, suite: str, unit: str = "source_file") -> DataFrame:
+    """The report of units of which cleaning left no row: they pass every check."""
+    names = F.array(*[F.lit(ch.name) for ch in suite_checks(df, suite)])
+    return units.select(unit).distinct().join(df.select(unit).distinct(), unit, "left_anti").select(
+        unit, F.lit(suite).alias("suite"), F.explode(names).alias("check"), F.lit(True).alias("passed"),
+        F.lit(0).cast("bigint").alias("violations"), F.lit(0).cast("bigint").alias("rows"))
+
+
 def gate(report: DataFrame, unit: str = "source_file") -> DataFrame:
     """Per unit: passed when every check passed, and the failed check names ascending."""
     return report.groupBy(unit).agg(
@@ -139,7 +147,7 @@ class QualityGateError(RuntimeError):
 
     def __init__(self, failures: list[tuple[str, list[str]]]):
         self.failures = failures
-        text = "; ".join(f"{u}: {', '.join(c)}" for u, c in failures[:20])
+        text = "; ".join(f"{u}: {', '.join(c)}" for u, c in failures)
         super().__init__(f"{len(failures)} unit(s) failed quality checks: {text}")
 
 

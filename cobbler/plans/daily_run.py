@@ -11,11 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cobbler.functions.paths import dwid_from_path
 from cobbler.operators.quality import gate, suite_report
-from cobbler.plans.cleaning import clean_all, publish_cleaned
+from cobbler.plans.cleaning import clean_all, publish_cleaned, write_by_day
 from cobbler.plans.extraction import dispatch_requests, extract_hoka, extract_nike, extract_worldbalance, land_extracted
-from cobbler.sources.fact_store import spread_by
 from cobbler.sources.raw_zone import scan_product_csv
 from cobbler.tables import read_table
 from cobbler.workspace import checkpoint_root, new_work_dir
@@ -34,7 +32,7 @@ def brand_daily_run(spark: SparkSession, landed: DataFrame, categories: DataFram
         records = extract(landed, categories, dispatched).checkpoint()
         _, empty = land_extracted(spark, records, requests, dispatched, brand, zone)
         errors.extend((c, brand) for c in empty)
-    rows = scan_product_csv(spark, zone, zone, scheme="/")
+    rows = scan_product_csv(spark, zone, zone, scheme="/", required=("id",))
     # Every store is cleaned in one pass and written once; each suite reads its store's rows.
     cleaned, _ = publish_cleaned(spark, clean_all(rows), f"{root}/clean")
     reports = [suite_report(cleaned.where(F.col("brand") == profile), profile) for profile in EXTRACTORS]
@@ -42,9 +40,7 @@ def brand_daily_run(spark: SparkSession, landed: DataFrame, categories: DataFram
     verdicts = gate(report).checkpoint()
     passing = verdicts.where("passed").select("source_file")
     published = f"{root}/published"
-    (spread_by(cleaned.join(passing, "source_file", "left_semi")
-               .withColumn("dwid", dwid_from_path(F.col("source_file"))), ["dwid"])
-            .write.mode("append").partitionBy("dwid").parquet(published))
+    write_by_day(cleaned.join(passing, "source_file", "left_semi"), published)
     counts = report.select("source_file", "rows").distinct()
     out = verdicts.join(counts, "source_file", "left").withColumn("published", F.col("passed"))
     if errors:
