@@ -112,14 +112,16 @@ def test_upsert_cases(spark):
     ts0 = dt.datetime(2025, 1, 1)
     ts1 = dt.datetime(2025, 5, 2, 3)
     target = spark.createDataFrame([("same", [1.0, 2.0], ts0), ("chg", [1.0, 2.0], ts0), ("nul", None, ts0),
-                                    ("keep", [5.0], ts0)], "id string, embedding array<double>, last_updated timestamp")
+                                    ("keep", [5.0], ts0), ("blank", None, None)],
+                                   "id string, embedding array<double>, last_updated timestamp")
     staged = spark.createDataFrame([("same", [1.0, 2.0], ts1), ("chg", [1.0, 2.000001], ts1), ("new", [3.0], ts1),
-                                    ("nul", [4.0], ts1)], "id string, embedding array<double>, last_updated timestamp")
-    for rows in (10, B.BROADCAST_STAGED_ROWS + 1):
+                                    ("nul", [4.0], ts1), ("blank", [6.0], ts1)], "id string, embedding array<double>, last_updated timestamp")
+    for rows in (10, B.BROADCAST_STAGED_BYTES):
         merged, delta = B.merge_embeddings(target, staged, rows)
         got = {r["id"]: (r["embedding"], r["last_updated"]) for r in merged.collect()}
         assert delta == 2
         assert got["same"] == ([1.0, 2.0], ts0) and got["nul"] == (None, ts0) and got["keep"] == ([5.0], ts0)
+        assert got["blank"] == (None, None)
         assert got["chg"] == ([1.0, 2.000001], ts1) and got["new"] == ([3.0], ts1)
 
 
