@@ -11,8 +11,14 @@ _STRICT = {"allowSingleQuotes": "false"}
 
 
 def parses_as_json(c: Column) -> Column:
-    """Strict JSON (single quotes and NaN rejected)."""
-    return F.coalesce(F.try_parse_json(c).isNotNull(), F.lit(False))
+    """Strict JSON: one value and nothing after it (single quotes and NaN rejected).
+
+    The parser stops after the first value.  Only a text that is one whole value can
+    stand both as an element of a list and as a value of an object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"value":'), c, F.lit("}")))
+    return F.coalesce(listed.isNotNull() & named.isNotNull(), F.lit(False))
 
 
 def is_json_object(c: Column) -> Column:

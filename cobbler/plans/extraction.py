@@ -260,10 +260,9 @@ def backfill_sizes(records: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def extract_hoka(landed: DataFrame, categories: DataFrame, dispatched: DataFrame | None = None) -> DataFrame:
-    pages = hoka_listing_pages(landed)
     if dispatched is not None:
-        pages = of_accepted_crawls(pages, dispatched)
-    records = backfill_sizes(tile_records(raw_tiles(pages), categories), landed)
+        landed = of_accepted_crawls(landed.where(F.col("brand") == "hoka"), dispatched)
+    records = backfill_sizes(tile_records(raw_tiles(hoka_listing_pages(landed)), categories), landed)
     return records.select("crawl_id", "page_id", "position", "id", "title", "subTitle", "url", "image",
                           "price_sale", "price_original", "gender", "age_group", "brand",
                           hoka_extra(F.col("category"), F.col("sizes")).alias("extra"))
@@ -376,9 +375,12 @@ def embedded_api_url(landed: DataFrame) -> DataFrame:
 
 
 def accepted_replies(landed: DataFrame) -> DataFrame:
-    """API replies reached from a listing's embedded link and usable as JSON."""
-    links = embedded_api_url(landed).select("crawl_id", F.col("category").alias("_c"),
-                                            F.col("size_label").alias("_s"), "api_url")
+    """API replies reached from a listing's embedded link and usable as JSON.
+
+    The links, one per size listing, are broadcast within the bound, so reply bodies stay where they were read.
+    """
+    links = broadcast_if_within(embedded_api_url(landed).select("crawl_id", F.col("category").alias("_c"),
+                                                                F.col("size_label").alias("_s"), "api_url"))
     api = usable_pages(landed.where((F.col("brand") == "nike") & (F.col("kind") == "api")))
     cond = (api["crawl_id"] == links["crawl_id"]) & api["category"].eqNullSafe(links["_c"]) \
         & api["size_label"].eqNullSafe(links["_s"]) & (api["url"] == links["api_url"])

@@ -9,6 +9,7 @@ Parquet partitions; a failing day writes nothing and is reported.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -22,6 +23,10 @@ from cobbler.sources.raw_zone import raw_rows, select_day
 from cobbler.tables import FACT_COLUMNS, read_table
 from cobbler.workspace import new_work_dir
 
+log = logging.getLogger(__name__)
+
+FACT_GATE_CHECKS = ("duplicate_keys", "empty_columns", "null_price_sale", "null_id", "null_brand")
+
 
 def tag_snapshot_date(cleaned: DataFrame) -> DataFrame:
     """Fact columns from cleaned rows: date and brand from the file path, in fact order."""
@@ -62,12 +67,12 @@ def gate_report(rows: DataFrame) -> DataFrame:
     return out.withColumn("passed", passed)
 
 
-def stringify_for_export(df: DataFrame) -> DataFrame:
-    """Non-numeric columns as text (arrays and structs as compact JSON), nulls as ''."""
+def stringify_for_export(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Non-numeric columns but those to `keep` as text (arrays and structs as compact JSON), nulls as ''."""
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
-        if isinstance(f.dataType, NumericType):
+        if f.name in keep or isinstance(f.dataType, NumericType):
             cols.append(c)
         elif isinstance(f.dataType, (ArrayType,)) or f.dataType.typeName() in ("struct", "map"):
             cols.append(F.coalesce(F.to_json(c), F.lit("")).alias(f.name))
@@ -99,19 +104,58 @@ def build_daily_fact(spark: SparkSession, cleaned: DataFrame, fact_root: str) ->
     return read_fact(spark, fact_root).where(F.col("dwid").isin(passing)), report
 
 
-def clean_and_publish(spark: SparkSession, tables: str) -> DataFrame:
-    """Clean every raw file into a fresh clean zone and return the cleaned rows."""
-    rows = raw_rows(read_table(spark, tables, "raw_products"))
+def clean_and_publish(spark: SparkSession, tables: str, day: dt.date | None = None) -> DataFrame:
+    """Clean every raw file, or one day's, into a fresh clean zone and return the cleaned rows."""
+    raw = read_table(spark, tables, "raw_products")
+    rows = raw_rows(raw if day is None else select_day(raw, day))
     back, _ = publish_cleaned(spark, clean_all(rows), new_work_dir(spark, "clean"))
     return back
 
 
-def build_daily_fact_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Clean every raw file, then publish one gated fact partition per passing day."""
-    published, _ = build_daily_fact(spark, clean_and_publish(spark, tables), new_work_dir(spark, "fact"))
+def build_daily_fact_job(spark: SparkSession, tables: str, day: dt.date | None = None) -> DataFrame:
+    """Clean the raw files, then publish one gated fact partition per passing day.
+
+    With a `day` only that day is built, and it is an error if it has no files.
+    """
+    published, _ = build_daily_fact(spark, clean_and_publish(spark, tables, day), new_work_dir(spark, "fact"))
     return published
 
 
+class FactGateError(RuntimeError):
+    """A day's rows failed the fact gate; the message names every failure."""
+
+
+def publish_fact_day(spark: SparkSession, raw: DataFrame, day: dt.date, fact_root: str) -> None:
+    """Build one day from its raw files and put it in place of that day in the snapshot table.
+
+    A day without files or with a failed gate ends in an error and leaves the table as it was.
+    """
+    rows = day_rows(clean_all(raw_rows(select_day(raw, day)))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        verdict = gate_report(rows).first()
+        if verdict is None:
+            raise FactGateError(f"{day}: no rows are left after cleaning")
+        if not verdict["passed"]:
+            failures = {name: verdict[name] for name in FACT_GATE_CHECKS if verdict[name]}
+            raise FactGateError(f"{day}: {failures}")
+        write_days(stringify_for_export(rows, keep=("gender",)), fact_root)
+    finally:
+        rows.unpersist()
+
+
+def publish_fact_day_job(spark: SparkSession, tables: str,
+                         days: tuple[dt.date, ...] = (dt.date(2025, 3, 10), dt.date(2025, 3, 12))) -> DataFrame:
+    """The snapshot table after one publishing run for each of `days`; a day that fails doesn't stop the next."""
+    root = new_work_dir(spark, "fact")
+    write_days(read_table(spark, tables, "daily_products"), root)
+    for day in days:
+        try:
+            publish_fact_day(spark, read_table(spark, tables, "raw_products"), day, root)
+        except (FactGateError, FileNotFoundError) as error:
+            log.error("not published: %s", error)
+    return read_fact(spark, root)
+
+
 def fact_gate_report_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per snapshot day: every fact-gate failure, computed before anything is written."""
     return gate_report(day_rows(clean_all(raw_rows(read_table(spark, tables, "raw_products")))))

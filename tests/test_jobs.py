@@ -86,26 +86,63 @@ def test_fact_gate_blocks_conflicting_day(spark):
     ok = "s3://b/raw/2025/05/04/hoka_all_extracted.csv"
     bad = "s3://b/raw/2025/05/05/hoka_all_extracted.csv"
     bad2 = "s3://b/raw/2025/05/05/hoka_men_extracted.csv"
+    other = "s3://b/raw/2025/05/06/hoka_all_extracted.csv"
     rows = raw_rows(raw(spark, [line(ok, 1, "1"), line(ok, 1, "1"), line(bad, 1, "1", sale="10"),
-                                line(bad2, 1, "1", sale="20")]))
+                                line(bad2, 1, "1", sale="20"), line(other, 1, "7")]))
     cleaned = C.clean_all(rows)
     root = new_work_dir(spark, "fact-test")
     published, report = FA.build_daily_fact(spark, cleaned, root)
     verdicts = {r["dwid"]: r for r in report.collect()}
     assert verdicts["20250504"]["passed"] and not verdicts["20250505"]["passed"]
     assert verdicts["20250505"]["duplicate_keys"] == 1
-    assert [r["dwid"] for r in published.collect()] == ["20250504"]
+    assert sorted(r["dwid"] for r in published.collect()) == ["20250504", "20250506"]
     # A rerun of one day leaves the other written day alone.
-    again, _ = FA.build_daily_fact(spark, C.clean_all(raw_rows(raw(spark, [line(ok, 1, "2")]))), root)
-    assert sorted(r["id"] for r in spark.read.parquet(root).collect()) == ["2"]
+    FA.build_daily_fact(spark, C.clean_all(raw_rows(raw(spark, [line(ok, 1, "2")]))), root)
+    assert sorted(r["id"] for r in spark.read.parquet(root).collect()) == ["2", "7"]
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
 def test_replace_day_keeps_other_days(spark, tables):
-    out = FA.replace_fact_day_job(spark, tables, dt.date(2025, 3, 5))
-    src = read_table(spark, tables, "daily_products")
-    other = src.where(F.col("dwid") != "20250305")
-    assert out.where(F.col("dwid") != "20250305").count() == other.count()
-    assert out.where(F.col("dwid") == "20250305").count() == src.where(F.col("dwid") == "20250305").distinct().count()
+    out = FA.replace_fact_day_job(spark, tables, dt.date(2025, 3, 5)).select(*FA.FACT_COLUMNS)
+    src = read_table(spark, tables, "daily_products").select(*FA.FACT_COLUMNS)
+    day = F.col("dwid") == "20250305"
+    assert same_rows(out.where(~day), src.where(~day))
+    assert same_rows(out.where(day), src.where(day).distinct())
+
+
+def test_publishing_a_day_replaces_it_or_fails_and_changes_nothing(spark):
+    def path(day, name="all"):
+        return f"s3://b/raw/2025/05/{day}/hoka_{name}_extracted.csv"
+
+    def published():
+        return sorted((r["dwid"], r["id"], r["gender"]) for r in spark.read.parquet(root).collect())
+
+    root = new_work_dir(spark, "fact-day-test")
+    before = raw(spark, [line(path("04"), 1, "1"), line(path("05"), 1, "5")])
+    FA.write_days(FA.day_rows(C.clean_all(raw_rows(before))), root)
+    now = raw(spark, [line(path("04"), 1, "2"), line(path("05"), 1, "5", sale="10"), line(path("05", "men"), 1, "5", sale="20")])
+    want = [("20250504", "2", ["male"]), ("20250505", "5", ["male"])]
+    for _ in range(2):
+        FA.publish_fact_day(spark, now, dt.date(2025, 5, 4), root)
+        assert published() == want
+    with pytest.raises(FA.FactGateError, match="duplicate_keys"):
+        FA.publish_fact_day(spark, now, dt.date(2025, 5, 5), root)
+    with pytest.raises(FileNotFoundError):
+        FA.publish_fact_day(spark, now, dt.date(2025, 5, 6), root)
+    assert published() == want
+
+
+def test_only_one_whole_json_value_is_valid(spark):
+    from cobbler.functions.extra import parses_as_json
+    # Texts made up for the test; the second half has something after the first value, or no value.
+    good = ['{"a": 1}', ' [1, 2] ', '"x"', "0", "null"]
+    bad = ['{"a": 1} x', '{"a": 1}{}', "1, 2", "1]x", "1}x", '1, "b": 2', "{'a': 1}", '{"a": 1', "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "i int, t string")
+    got = [r["ok"] for r in rows.select("i", parses_as_json(F.col("t")).alias("ok")).orderBy("i").collect()]
+    assert got == [True] * len(good) + [False] * len(bad)
 
 
 def test_upsert_cases(spark):
