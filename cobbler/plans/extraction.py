@@ -23,8 +23,8 @@ from cobbler.functions.urls import hoka_image, hoka_link, worldbalance_image, wo
 from cobbler.operators import html_parse
 from cobbler.operators.sizing import broadcast_if_within
 from cobbler.profiles import HOKA_LOCALE_BASE, NIKE_API_HOST, NIKE_SITE_BASE, WORLDBALANCE_COLLECTIONS
-from cobbler.sources.raw_zone import land_csv
-from cobbler.tables import read_table
+from cobbler.sources.raw_zone import land_csv, read_raw_csv
+from cobbler.tables import PRODUCT_COLUMNS, read_table
 from cobbler.workspace import checkpoint_root, new_work_dir
 
 KNOWN_BRANDS = ("hoka", "nike", "worldbalance")
@@ -471,8 +471,8 @@ def crawl_file_location(spark: SparkSession, brand: str) -> Column:
 
 
 def land_extracted(spark: SparkSession, records: DataFrame, requests: DataFrame, dispatched: DataFrame,
-                   brand: str, zone: str) -> tuple[DataFrame, list[int]]:
-    """Write one headered CSV per crawl into the raw zone.
+                   brand: str, zone: str, columns: list[str] | None = None) -> tuple[DataFrame, list[int]]:
+    """Write one headered CSV per crawl into the raw zone, with the product columns unless others are named.
 
     Returns the landed files and the accepted crawls of `brand` that produced no
     records: those are errors and get no file.
@@ -489,15 +489,16 @@ def land_extracted(spark: SparkSession, records: DataFrame, requests: DataFrame,
     empty = sorted(r["crawl_id"] for r in wanted.join(found, "crawl_id", "left_anti").collect())
     if records.limit(1).count() == 0:
         return spark.createDataFrame([], "location string, path string"), empty
-    return land_csv(records.join(req, "crawl_id"), zone, F.col("_location"), order), empty
+    return land_csv(records.join(req, "crawl_id"), zone, F.col("_location"), order, columns), empty
 
 
-def _extract_and_land(spark: SparkSession, tables: str, brand: str, extract) -> DataFrame:
+def _extract_and_land(spark: SparkSession, tables: str, brand: str, extract, zone: str | None = None,
+                      columns: list[str] | None = None) -> DataFrame:
     landed, categories, dispatched = _inputs(spark, tables)
     checkpoint_root(spark)
     records = extract(landed, categories, dispatched).checkpoint()
     _, empty = land_extracted(spark, records, read_table(spark, tables, "extract_requests"), dispatched, brand,
-                              new_work_dir(spark, f"raw-{brand}"))
+                              zone or new_work_dir(spark, f"raw-{brand}"), columns)
     if empty:
         log.error("%d %s crawls found no records and have no file: %s", len(empty), brand, empty)
     return records
@@ -518,6 +519,28 @@ def extract_worldbalance_listings_job(spark: SparkSession, tables: str) -> DataF
     return _extract_and_land(spark, tables, "worldbalance", extract_worldbalance)
 
 
+def land_all_stores(spark: SparkSession, tables: str, zone: str) -> None:
+    """Land every crawl of the three stores in one raw zone; each file also names the crawl that wrote it."""
+    for brand, extract in (("hoka", extract_hoka), ("nike", extract_nike), ("worldbalance", extract_worldbalance)):
+        _extract_and_land(spark, tables, brand, extract, zone, ["crawl_id", *PRODUCT_COLUMNS])
+
+
+def landed_records(spark: SparkSession, zone: str) -> DataFrame:
+    """The records that a raw zone's files hold, typed as they were extracted, each with its file's path."""
+    gender = F.coalesce(F.from_json("gender", "array<string>"), empty_strings())
+    return read_raw_csv(spark, zone, zone, scheme="", columns=["crawl_id", *PRODUCT_COLUMNS]).select(
+        F.col("source_file").alias("path"), F.col("crawl_id").cast("bigint"), "id", "title", "subTitle", "url", "image",
+        F.col("price_sale").cast("double"), F.col("price_original").cast("double"), gender.alias("gender"),
+        "age_group", "brand", "extra")
+
+
+def replay_raw_zone_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Land all crawls in a new raw zone, later ones replacing earlier ones at their path, and read the files back."""
+    zone = new_work_dir(spark, "raw-zone")
+    land_all_stores(spark, tables, zone)
+    return landed_records(spark, zone)
+
+
 # ---- jobs ---------------------------------------------------------------------
 
 def _inputs(spark: SparkSession, tables: str):

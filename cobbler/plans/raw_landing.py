@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cobbler.functions.paths import dwid_from_path, profile_from_path
 from cobbler.sources.raw_zone import read_raw_csv, sink_raw_csv
-from cobbler.tables import read_table
+from cobbler.tables import PRODUCT_COLUMNS, read_table
 from cobbler.workspace import new_work_dir
 
 
@@ -14,3 +15,15 @@ def sink_raw_csv_job(spark: SparkSession, tables: str) -> DataFrame:
     zone = new_work_dir(spark, "raw-zone")
     sink_raw_csv(read_table(spark, tables, "raw_products"), zone)
     return read_raw_csv(spark, zone, zone)
+
+
+def load_mixed_files(spark: SparkSession, zone: str) -> DataFrame:
+    """All rows of a zone whose files differ in columns and their order, such as those collected by hand.
+
+    Cells go to columns by header name, and a column that a file lacks is null in its
+    rows.  Store and day come from the file's path, whatever its brand cells say.
+    """
+    path = F.col("source_file")
+    cells = [c for c in PRODUCT_COLUMNS if c != "brand"]
+    return read_raw_csv(spark, zone, zone, columns=[*cells, "currency"]).select(
+        path, dwid_from_path(path).alias("dwid"), profile_from_path(path).alias("brand"), *cells, "currency")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cobbler.operators import html_parse
 from cobbler.operators.quality import QualityGateError, enforce
-from cobbler.plans.extraction import dispatch_requests, land_extracted, max_page_number, named_size
+from cobbler.plans.extraction import (dispatch_requests, land_all_stores, land_extracted, landed_records, max_page_number,
+                                      named_size, union_sources_job)
 from cobbler.plans.price_history import price_history
 from cobbler.plans.quality_jobs import publish_passing
 from cobbler.sources.raw_zone import land_csv, read_raw_csv, relative_location
@@ -105,3 +106,18 @@ def test_price_periods(spark):
     assert sorted(tuple(r) for r in price_history(cleaned).collect() if r["valid_to"]) == [
         ("hoka", "1", date(1), date(6), 10.0, 2), ("hoka", "1", date(7), date(8), 8.0, 1)]
     assert price_history(cleaned).where("valid_to IS NULL").count() == 1
+
+
+def test_landing_all_stores_twice_leaves_the_same_records(spark, tables):
+    zone = new_work_dir(spark, "test")
+    land_all_stores(spark, tables, zone)
+    once = landed_records(spark, zone).checkpoint()
+    land_all_stores(spark, tables, zone)
+    twice = landed_records(spark, zone)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    # One crawl owns each file, and all of its records are in it.
+    assert once.groupBy("path").agg(F.count_distinct("crawl_id").alias("n")).where("n > 1").count() == 0
+    extracted = union_sources_job(spark, tables).join(once.select("crawl_id", "brand").distinct(), ["crawl_id", "brand"], "left_semi")
+    cells = ["crawl_id", "id", "price_sale", "price_original", "brand", "age_group"]
+    assert once.count() > 0 and once.select(*cells).exceptAll(extracted.select(*cells)).count() == 0
+    assert once.count() == extracted.count()
