@@ -12,7 +12,8 @@ parts merge by maximum and similar sets agree in many registers.
    both are linked already.  Large clusters are dealt out in pairs of bounded parts.
 4. Links are followed to the smallest id.
 
-At a similarity of 0.85 two documents share no key with a chance of 3 in a million.
+At a similarity of 0.85 two documents share no key with a chance of 3 in a million, at
+0.80 of 6 in ten thousand.
 
 A document without words is linked with nothing.  Rows with a null id stand alone, with
 a null component unless a copy has an id.  Repeated rows share their id's component.  An

@@ -22,8 +22,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """One document of each group that a similarity of 0.8 or more links: the one with the smallest id."""
+    return near_duplicates.drop_near_duplicates(docs, percent=80)
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

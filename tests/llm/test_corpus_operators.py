@@ -161,3 +161,12 @@ def test_pipeline_stages_take_effect(spark, make_docs, odd_rows, no_docs):
     assert encoded.columns == ["doc_id", "ids"] and ids and not ids & {*range(100, 112), *range(200, 206)}
     no_docs.write.parquet(f"{folder}/none/documents.parquet")
     assert corpus_pipeline.run(spark, f"{folder}/none").count() == 0
+
+
+def test_pipeline_drops_copies_from_a_similarity_of_080(spark, make_docs):
+    import corpus_pipeline
+    words = [f"w{i}" for i in range(150)]
+    changed = lambda *places: " ".join("new" if i in places else w for i, w in enumerate(words))
+    texts = [changed(), changed(30, 70, 110), changed(20, 50, 80, 110, 140)]       # similarities to the first: 0.81 and 0.71
+    docs = make_docs([(i, text, "en", "s") for i, text in enumerate(texts)])
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()} == {0, 2}
