@@ -66,16 +66,32 @@ def test_model_beats_word_counts_and_sums_to_one(spark, make_docs, no_docs):
         words = [*(text or "").split(), ""]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert abs(r.base_score - sum(map(base, words))) < 1e-6
-    # First words share one context: the chances of all known words and of one unknown word sum to 1.
-    ends = {w: i for i, w in enumerate([*counts, "zzzz"])}
-    firsts = language_model.score(make_docs(rows + [(1000 + 10 * i, w, "en", "s") for w, i in ends.items()]), F.col("doc_id") % 10 == 0, new_work_dir(spark, "test"))
-    by_id = {r.doc_id: r.score for r in firsts.collect()}
-    long_words = [w for w in ends if len(w) > 3]
-    end = by_id[1000 + 10 * ends[""]]
-    assert 0 < sum(10 ** (by_id[1000 + 10 * ends[w]] - end) for w in long_words) + 10 ** end < 1.001
+    # In every context the chances of all known words and of one unknown word sum to 1.  Texts of one and two words
+    # give these chances up to a factor for each word, which leaves the largest eigenvalue as it is.
+    words = [w for w in counts if w] + ["zzzz"]
+    texts = ["", *words, *(f"{v} {w}" for v in words for w in words)]
+    asked = make_docs(rows + [(1000 + 10 * i, text, "en", "s") for i, text in enumerate(texts)])
+    chance = {r.doc_id: 10 ** r.score for r in language_model.score(asked, F.col("doc_id") % 10 == 0, new_work_dir(spark, "test")).collect()}
+    of = {text: chance[1000 + 10 * i] for i, text in enumerate(texts)}
+    steps = np.array([[of[""], *(of[w] for w in words)]] + [[1, *(of[f"{v} {w}"] / of[v] for w in words)] for v in words])
+    assert abs(max(abs(np.linalg.eigvals(steps))) - 1) < 1e-6
     assert language_model.score(no_docs, F.lit(False), new_work_dir(spark, "test")).count() == 0
 
 
+def test_model_knows_the_word_before_at_any_size(spark, make_docs, monkeypatch):
+    dice = random.Random(4)
+    follows = {f"first{i}": f"second{i}" for i in range(40)}
+    rows = [(i, " ".join(f"{a} {follows[a]}" for a in dice.choices(list(follows), k=20)), "en", "s") for i in range(1, 200) if i % 10]
+    rows += [(1000, "first3 second3", "en", "s"), (1010, "first3 second4", "en", "s"), (1020, "unseen second4 first1 second1", "en", "s")]
+    scores = lambda: {r.doc_id: r.score for r in language_model.score(make_docs(rows), F.col("doc_id") % 10 == 0, new_work_dir(spark, "test")).collect()}
+    held_by_tasks = scores()
+    assert held_by_tasks[1000] > held_by_tasks[1010] + 2
+    monkeypatch.setattr(language_model, "FREQUENT", 30)       # most words and pairs are joined instead
+    monkeypatch.setattr(language_model, "PAIRS", 10)
+    joined = scores()
+    assert joined.keys() == held_by_tasks.keys() and all(abs(joined[i] - x) < 1e-6 for i, x in held_by_tasks.items())
+
+
 def test_totals_follow_signed_changes_once(spark, odd_docs, make_docs, no_docs):
     totals = token_counts.TokenTotals(spark, new_work_dir(spark, "test"))
     assert totals.read().count() == 0
