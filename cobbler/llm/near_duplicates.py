@@ -40,6 +40,7 @@ PERCENT = 85              # similarity at which two documents are linked
 MARGIN = 0.09             # more than four standard errors of the estimate
 PART_DOCS, PART_SHINGLES = 1_000, 2_000_000
 LISTED = 500_000          # rows of ids that are broadcast at most
+ROW = "id_and_text_hash"  # column that names a row while copies are dropped
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FACTORS = np.random.default_rng(7).integers(0, 2 ** 64, BANDS * BAND, np.uint64) | np.uint64(1)
 
@@ -193,9 +194,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
-    """The rows of `docs` whose document is kept, with all their columns."""
-    dropped = near_duplicates(docs, key, text, percent).filter("NOT kept").select(key)
-    return docs.join(broadcast_if_within(dropped, LISTED), key, "left_anti").select(*docs.columns)
+    """One row of each component, with all its columns: that with the smallest id, or any if all ids are null.
+
+    Rows are told apart by id and text, so different texts with one id are judged each for
+    itself, and of rows equal in both one is kept.  Rows without words all stay.
+    """
+    named = docs.withColumn(ROW, F.xxhash64(key, text))
+    found = (near_duplicates(named, ROW, text, percent).filter("n_shingles > 0")
+             .groupBy(ROW, "component_id").agg(F.count("*").alias("times")).checkpoint())
+    best = F.min(F.struct(F.col(key).isNull(), F.col(key), F.col(ROW)))[ROW].alias(ROW)
+    chosen = named.select(ROW, key).join(found, ROW).groupBy("component_id").agg(best).select(ROW)
+    repeated = found.filter("times > 1").join(chosen, ROW, "left_semi").select(ROW).checkpoint()
+    others = found.join(chosen, ROW, "left_anti").select(ROW).union(repeated).checkpoint()
+    return (named.join(broadcast_if_within(others, LISTED), ROW, "left_anti")
+            .unionByName(named.join(broadcast_if_within(repeated, LISTED), ROW, "left_semi").dropDuplicates([ROW])).select(*docs.columns))
 
 
 def near_duplicates_job(spark: SparkSession, tables: str) -> DataFrame:

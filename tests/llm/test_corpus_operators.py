@@ -43,6 +43,13 @@ def test_components_match_brute_force(make_docs, no_docs, odd_rows):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_copies_are_dropped_row_by_row(make_docs):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    rows = [(1, one), (1, one), (2, one), (None, two), (None, two), (5, three), (7, three), (7, four), (None, three), (8, None), (8, None)]
+    kept = near_duplicates.drop_near_duplicates(make_docs([(i, text, "en", "s") for i, text in rows])).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == {(1, one): 1, (None, two): 1, (5, three): 1, (7, four): 1, (8, None): 2}
+
+
 def test_sketches_merge_and_estimate_similarity():
     dice = np.random.default_rng(1)
     both = np.unique(dice.integers(0, 2 ** 63, 3000).astype(np.uint64))
