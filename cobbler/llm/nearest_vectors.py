@@ -30,7 +30,8 @@ SHARD_ROWS = 4_000        # distinct vectors in a graph
 BLOCK_ROWS = 4_000        # queries sent to a graph together
 LINKS = 16                # neighbours on the upper levels; the lowest has twice as many
 BUILD_WIDTH = 60          # candidates kept while a vector looks for its neighbours
-SEARCH_WIDTH = 150        # candidates kept while a query is answered
+SEARCH_WIDTH = 150        # candidates kept at least while a query is answered
+PER_RESULT = 4            # candidates kept at least for each vector asked for
 
 
 class Graph:
@@ -162,7 +163,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 found = []
                 for query in one["queries"].as_py():
                     vector = np.array(query["vector"])
-                    near = graph.search(vector)
+                    near = graph.search(vector, max(SEARCH_WIDTH, PER_RESULT * k))
                     scores = (data[near] * vector).sum(axis=1).tolist()
                     ranked = sorted((-s, i) for s, j in zip(scores, near) for i in ids[j] if i != query["id"])[:k]
                     found += [(query["id"], i, -s) for s, i in ranked]

@@ -175,6 +175,13 @@ def test_neighbours_match_brute_force(spark):
     assert nearest_vectors.search_index(nearest_vectors.build_index(none, 20), none, 20).count() == 0
 
 
+def test_as_many_neighbours_as_asked_for(spark):
+    points = np.random.default_rng(6).normal(size=(400, 8))
+    vectors = nearest_vectors.usable(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>"))
+    found = nearest_vectors.search_index(nearest_vectors.build_index(vectors, 200), vectors.filter("id < 5"), 200)
+    assert Counter(r.query_id for r in found.collect()) == {i: 200 for i in range(5)}
+
+
 def test_pipeline_stages_take_effect(spark, make_docs, odd_rows, no_docs):
     import corpus_pipeline
     folder = new_work_dir(spark, "test")
