@@ -1,8 +1,9 @@
 """URL filtering by a list of hosts and folders, with a Bloom filter before an exact join.
 
-Each listed entry `host/path` speaks for its host, all subdomains and every page
-whose path starts with the entry's.  A url is looked up under each ending of its
-host joined with each folder of its path.  A blocked Bloom filter, small enough
+Each listed entry speaks for its host and all subdomains: `host/path/` for every page
+whose path starts with the entry's, `host/page` for that page alone, and `host` for
+every page.  A url is looked up under each ending of its host, alone and joined with
+each folder of its path and with the whole path.  A blocked Bloom filter, small enough
 to broadcast whatever the list's length, drops nearly all of these candidates
 where they are made; a hash join with the list settles the rest.
 
@@ -60,29 +61,35 @@ def bloom_filter(entries: DataFrame) -> DataFrame:
             .agg(F.bit_or(_mask(F.col("entry"))).alias("bits")))
 
 
-def _candidates(host: Column, path: Column, labels: int, folders: int) -> Column:
-    """Host endings joined with the path's folders, no deeper than the list goes."""
+def _candidates(host: Column, path: Column, labels: int, folders: int, whole: bool) -> Column:
+    """Host endings joined with the path's folders, no deeper than the list goes.
+
+    With `whole` also host endings alone and with the whole path.
+    """
     parts = F.split(host, r"\.")
     hosts = F.transform(F.sequence(F.lit(1), F.least(F.size(parts), F.lit(labels))),
                         lambda k: F.array_join(F.slice(parts, -k, k), "."))
     steps = F.split(path, "/")
     paths = F.transform(F.sequence(F.lit(1), F.least(F.size(steps) - 1, F.lit(folders))),
                         lambda k: F.concat(F.array_join(F.slice(steps, 1, k), "/"), F.lit("/")))
+    if whole:
+        paths = F.array_distinct(F.concat(F.when(path != "", paths).otherwise(F.array().cast("array<string>")), F.array(F.lit(""), path)))
     return F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p))))
 
 
 def match_urls(urls: DataFrame, entries: DataFrame) -> DataFrame:
     """The longest entry that fits each distinct url: `(url, entry, verdict)`; urls without one are absent.
 
-    `urls` has a column `url`; `entries` has `entry` (a host, then a path that ends
-    with `/`) and `verdict`.  Of equally long entries the first in text order wins.
+    `urls` has a column `url`; `entries` has `entry` (a host, a folder
+    that ends with `/`, or a page) and `verdict`.  Of equally long entries the first in text order wins.
     """
-    entries = entries.filter(F.col("entry").endswith("/")).groupBy("entry").agg(F.min("verdict").alias("verdict"))
+    entries = entries.filter("entry != ''").groupBy("entry").agg(F.min("verdict").alias("verdict"))
     host_part = F.split_part(F.col("entry"), F.lit("/"), F.lit(1))
-    depth = entries.agg(F.max(F.size(F.split(host_part, r"\."))), F.max(F.size(F.split("entry", "/")) - 1)).first()
+    depth = entries.agg(F.max(F.size(F.split(host_part, r"\."))), F.max(F.size(F.split("entry", "/")) - 1),
+                        F.max(~F.col("entry").endswith("/"))).first()
     distinct = urls.select("url").distinct().select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    looked_up = (distinct.filter((F.col("host") != "") & F.col("path").startswith("/"))
-                 .select("url", F.explode(_candidates(F.col("host"), F.col("path"), depth[0] or 1, depth[1] or 1)).alias("entry")))
+    looked_up = (distinct.filter((F.col("host") != "") & (F.col("path").startswith("/") | F.lit(bool(depth[2]))))
+                 .select("url", F.explode(_candidates(F.col("host"), F.col("path"), depth[0] or 1, depth[1] or 1, bool(depth[2]))).alias("entry")))
     possible = (looked_up.withColumn("block", _block(F.col("entry")))
                 .join(F.broadcast(bloom_filter(entries)), "block")
                 .filter(F.col("bits").bitwiseAND(_mask(F.col("entry"))) == _mask(F.col("entry")))

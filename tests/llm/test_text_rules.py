@@ -47,6 +47,15 @@ def test_longest_listed_entry_decides(spark):
     assert url_filter.judge_urls(pages.limit(0), entries).count() == 0
 
 
+def test_listed_pages_and_hosts_match(spark):
+    urls = ["http://x.com/page.html?q", "http://www.x.com/page.html", "http://x.com/page.html/more", "http://x.com/other", "http://y.org", "http://a.y.org/b/c", "http://z.org/", "http://notx.com/page.html"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    entries = spark.createDataFrame([("x.com/page.html", "block"), ("y.org", "block"), ("a.y.org/b/", "allow")], "entry string, verdict string")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(pages, entries).collect()}
+    page, host, none = ("x.com/page.html", "block"), ("y.org", "block"), (None, "allow")
+    assert got == {0: page, 1: page, 2: none, 3: none, 4: host, 5: ("a.y.org/b/", "allow"), 6: none, 7: none}
+
+
 def test_personal_data_is_found_and_redacted(make_docs, no_docs, odd_docs):
     # Addresses and numbers are made up for the test.
     text = "mail a_x@b.co_y@z.org or 10.0.0.256, 10.1.2.3; card 4111 1111 1111 1111 not 4111 1111 1111 1112, call +1 (555) 010-9999."
