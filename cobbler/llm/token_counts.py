@@ -87,7 +87,19 @@ class TokenTotals:
 
 
 def token_counts_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Token totals after loading all documents as the first batch."""
+    """Token totals of all documents after loads in batches, revisions and deletes.
+
+    A twentieth of the documents comes as its first half and is revised to the full text.
+    Another twentieth is loaded twice, and the surplus is deleted.  One batch is sent again.
+    """
     totals = TokenTotals(spark, new_work_dir(spark, "token-totals"))
-    totals.commit("first-load", inserts(count_tokens(read_table(spark, tables, "documents"))))
+    docs, part = read_table(spark, tables, "documents"), F.pmod(F.xxhash64("doc_id"), F.lit(20))
+    counted = count_tokens(docs).checkpoint()
+    halves = count_tokens(docs.filter(part == 0).withColumn("text", F.expr("left(text, CAST(length(text) / 2 AS INT))"))).checkpoint()
+    loaded = inserts(counted.filter(part != 0).unionByName(halves))
+    for batch in (0, 1, 2, 3, 0):
+        totals.commit(f"load-{batch}", loaded.filter(part % 4 == batch))
+    totals.commit("full-texts", revisions(halves, counted.filter(part == 0)))
+    totals.commit("loaded-twice", inserts(counted.filter(part == 1)))
+    totals.commit("surplus", deletes(counted.filter(part == 1)))
     return totals.read()

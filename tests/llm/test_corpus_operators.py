@@ -115,6 +115,21 @@ def test_totals_follow_signed_changes_once(spark, odd_docs, make_docs, no_docs):
     assert {(r.source, r.lang): [r.documents, r.tokens] for r in totals.read().collect()} == expected
 
 
+def test_totals_cover_all_documents_after_changes(spark, make_docs, odd_rows, monkeypatch):
+    folder, commit, done = new_work_dir(spark, "test"), token_counts.TokenTotals.commit, []
+    docs = make_docs(odd_rows)
+    docs.write.parquet(f"{folder}/documents.parquet")
+
+    def watched(self, batch, changes):
+        done.append((commit(self, batch, changes), changes.filter("sign < 0").count() > 0))
+        return done[-1][0]
+    monkeypatch.setattr(token_counts.TokenTotals, "commit", watched)
+    got = {(r.source, r.lang): (r.documents, r.tokens) for r in token_counts.token_counts_job(spark, folder).collect()}
+    plain = token_counts.count_tokens(docs).groupBy("source", "lang").agg(F.count("*").alias("documents"), F.sum("tokens").alias("tokens"))
+    assert got == {(r.source, r.lang): (r.documents, r.tokens) for r in plain.collect()}
+    assert [new for new, _ in done].count(False) == 1 and sum(removes for _, removes in done) == 2
+
+
 def test_mixing_meets_target_weights(spark, make_docs, no_docs, odd_docs):
     docs = make_docs([(i, "x" * 100, "en", "big" if i % 10 else "small") for i in range(4000)])
     weights = spark.createDataFrame([("big", 1.0), ("small", 1.0)], "source string, weight double")
