@@ -22,7 +22,6 @@ their hashes; rows equal in id and text are one document and get the same result
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -134,10 +133,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at.append(open_ + begins[i])
             row.append(np.full(len(open_), i))
         at, row = np.concatenate(at), np.concatenate(row)
-        for k in range(0, max(len(at), 1), 500_000):
-            some, of = at[k:k + 500_000], row[k:k + 500_000]
-            a, b = fingerprints(word, some)
-            yield _rows(batch, of, at=(some - begins[of]).astype(np.int32), a=a.view(np.int64), b=b.view(np.int64))
+        a, b = (np.concatenate(found) for found in zip(*(fingerprints(word, at[k:k + 500_000]) for k in range(0, max(len(at), 1), 500_000))))
+        # Of windows that are equal here, only the earliest can be the earliest of all.
+        place = np.empty(batch.num_rows, np.int64)
+        place[np.lexsort([batch.column(c).to_numpy() for c in ("mark", "id")])] = np.arange(batch.num_rows)
+        order = np.lexsort([at, place[row], b, a])
+        same = (a[order[1:]] == a[order[:-1]]) & (b[order[1:]] == b[order[:-1]])
+        least = np.sort(order[np.append(True, ~same)[:len(order)]])
+        at, row = at[least], row[least]
+        yield _rows(batch, row, at=(at - begins[row]).astype(np.int32), a=a[least].view(np.int64), b=b[least].view(np.int64))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +177,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
               .groupBy(*name).agg(F.collect_list("span").alias("single")))
     texts = texts.join(single, name, "left")
     earliest = (texts.filter("first").select(*name, "text", "single").mapInArrow(_compare, "id long, mark long, at int, a long, b long")
-                .groupBy("a", "b").agg(F.min(F.struct(*name, "at")).alias("least")).select("least.*")
+                .repartition("a", "b").groupBy("a", "b").agg(F.min(F.struct(*name, "at")).alias("least")).select("least.*")
                 .groupBy(*name).agg(F.collect_list("at").alias("earliest")))
     return (texts.join(earliest, name, "left").mapInArrow(_remove, "id long, n_words long, n_removed long, kept binary")
             .withColumn("id", F.nullif("id", F.lit(LAST))).withColumnRenamed("id", key))
