@@ -18,8 +18,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import sys
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 REMEMBERED = 400_000      # encoded pre-tokens that a worker keeps; all are dropped when it has so many
 LONGEST_REMEMBERED = 40   # characters
-TOGETHER = 4_000_000      # characters of text whose new pre-tokens share a queue
+TOGETHER = 1_000_000      # characters of text whose new pre-tokens share a queue
+HELD = 1_000_000          # token ids in an output batch, or one text's
 
 
 def read_ranks(folder: str | None = None, name: str = VOCABULARY) -> dict[bytes, int]:
@@ -63,15 +64,15 @@ class Merges:
         return np.where(self.keys[at] == pairs, self.merged[at], -1)
 
 
-def encode_pieces(pieces: list[bytes], merges: Merges) -> list[tuple[int, ...]]:
-    """Token ids of each (non-empty) pre-token."""
+def encode_pieces(pieces: list[bytes], merges: Merges) -> list[bytes]:
+    """Token ids of each (non-empty) pre-token, as 32-bit integers one after the other."""
     whole = [merges.ranks.get(piece) for piece in pieces]
     rest = [piece for piece, rank in zip(pieces, whole) if rank is None]
     merged = iter(_merge(rest, merges) if rest else ())
-    return [next(merged) if rank is None else (rank,) for rank in whole]
+    return [next(merged) if rank is None else rank.to_bytes(4, sys.byteorder) for rank in whole]
 
 
-def _merge(pieces: list[bytes], merges: Merges) -> list[tuple[int, ...]]:
+def _merge(pieces: list[bytes], merges: Merges) -> list[bytes]:
     lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
     n = int(lengths.sum())
     # Position n stands for "nothing": it belongs to no piece.
@@ -138,24 +139,25 @@ def _merge(pieces: list[bytes], merges: Merges) -> list[tuple[int, ...]]:
             waiting[later[~alive[later]]] = -1
             left = np.union1d(left, later[alive[later] & (waiting[later] == rank)])
         put(np.concatenate([at, left]))
-    ids = token[:-1][alive].tolist()
-    ends = np.cumsum(np.bincount(piece[:-1][alive], minlength=len(pieces))).tolist()
-    return [tuple(ids[a:b]) for a, b in zip([0, *ends], ends)]
+    ids = token[:-1][alive].astype(np.int32).tobytes()
+    ends = (4 * np.cumsum(np.bincount(piece[:-1][alive], minlength=len(pieces)))).tolist()
+    return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
 
-def encoder(merges: Merges, remembered: dict[str, tuple[int, ...]]) -> Callable[[list[str | None]], Iterator[list[int]]]:
+def encoder(merges: Merges, remembered: dict[str, bytes]) -> Callable[[pa.Array], Iterator[np.ndarray]]:
     """A function from texts to their token ids; `remembered` holds the pre-tokens encoded so far."""
     split = regex.compile(SPLIT).findall
 
-    def encode(texts: list[str | None]) -> Iterator[list[int]]:
+    def encode(texts: pa.Array) -> Iterator[np.ndarray]:
         start = 0
         while start < len(texts):
             end, size, new = start, 0, set()
             cut = []
             while end < len(texts) and size < TOGETHER:
-                cut.append(split(texts[end] or ""))
+                text = texts[end].as_py() or ""
+                cut.append(split(text))
                 new.update(set(cut[-1]).difference(remembered))
-                size += len(texts[end] or "")
+                size += len(text)
                 end += 1
             found = dict(zip(new, encode_pieces([p.encode() for p in new], merges)))
             if len(remembered) > REMEMBERED:
@@ -163,7 +165,7 @@ def encoder(merges: Merges, remembered: dict[str, tuple[int, ...]]) -> Callable[
                 remembered.clear()
             remembered.update(found)
             for pieces in cut:
-                yield list(chain.from_iterable(map(remembered.__getitem__, pieces)))
+                yield np.frombuffer(b"".join(map(remembered.__getitem__, pieces)), np.int32)
             for p in found:
                 if len(p) > LONGEST_REMEMBERED:
                     del remembered[p]
@@ -191,8 +193,14 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
         ranks, remembered = shared.value
         encode = encoder(Merges(ranks), remembered)
         for batch in batches:
-            ids = pa.array(encode(batch.column(1).to_pylist()), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=[key, "ids"])
+            held, size, start = [], 0, 0
+            for end, ids in enumerate(encode(batch.column(1)), 1):
+                held.append(ids)
+                size += len(ids)
+                if size >= HELD or end == batch.num_rows:
+                    lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, held)], dtype=np.int32), pa.array(np.concatenate(held)))
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[start:end], lists], names=[key, "ids"])
+                    held, size, start = [], 0, end
 
     docs = docs.select(key, text)
     return docs.mapInArrow(run, f"`{key}` {docs.dtypes[0][1]}, ids array<int>")
@@ -222,7 +230,7 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", te
         printed = list(map(str, range(max(ranks.values()) + 1)))
         for batch in batches:
             rows = []
-            for ids in encode(batch.column(1).to_pylist()):
+            for ids in map(np.ndarray.tolist, encode(batch.column(1))):
                 rows.append((len(ids), hashlib.sha256(",".join(map(printed.__getitem__, ids)).encode()).hexdigest(),
                              hashlib.sha256(decode(ids)).hexdigest()))
             n, coded, decoded = zip(*rows) if rows else ((), (), ())
