@@ -33,7 +33,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 REMEMBERED = 400_000      # encoded pre-tokens that a worker keeps; all are dropped when it has so many
 LONGEST_REMEMBERED = 40   # characters
-TOGETHER = 1_000_000      # characters of text whose new pre-tokens share a queue
+TOGETHER = 2_000_000      # characters of text whose new pre-tokens share a queue
 HELD = 1_000_000          # token ids in an output batch, or one text's
 
 
