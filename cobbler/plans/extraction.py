@@ -134,16 +134,15 @@ def enrich_category(landed: DataFrame, categories: DataFrame) -> DataFrame:
 def parse_pages(pages: DataFrame, parser, schema: str) -> DataFrame:
     """Run an HTML page parser over `pages`, spread evenly across tasks.
 
-    Parsing runs in Python at a few MB per second per core, far slower than a
-    shuffle moves the same bytes, while a scan split (one Parquet row group, or
-    a file of large listing pages) can hold most of the bodies.  Hashing the
-    already filtered and pruned pages by their unique `page_id` into at least
-    the cluster's parallelism (and never fewer partitions than the scan gave)
-    keeps every core parsing; the explicit count also keeps adaptive execution
-    from merging the partitions back by byte size.
+    Parsing runs in Python at a few MB per second per core.  Where the scan already has a
+    partition for every core, pages are parsed where they are read.  Otherwise one split
+    can hold most of the bodies, so they are dealt out by `page_id`; the explicit count
+    keeps adaptive execution from merging the partitions back by byte size.
     """
-    n = max(pages.rdd.getNumPartitions(), pages.sparkSession.sparkContext.defaultParallelism)
-    return pages.repartition(n, "page_id").mapInPandas(parser, schema)
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        pages = pages.repartition(cores, "page_id")
+    return pages.mapInPandas(parser, schema)
 
 
 # ---- hoka -------------------------------------------------------------------
@@ -338,6 +337,8 @@ def card_records(pages: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def pagination_cutoff(landed: DataFrame, dispatched: DataFrame) -> DataFrame:
+    """Kept pages of every collection that an accepted request crawled."""
+    landed = of_accepted_crawls(landed, dispatched)
     frontier = page_frontier(max_page_number(landed))
     kept = cut_pages(frontier, collection_pages(landed), accepted_crawls(dispatched))
     return kept.select("crawl_id", "category", "page_no", "page_id")
@@ -675,7 +676,7 @@ def page_frontier_job(spark: SparkSession, tables: str) -> DataFrame:
 def pagination_cutoff_job(spark: SparkSession, tables: str) -> DataFrame:
     """Collection pages kept before the first failed or empty page, within the page limit."""
     landed, _, dispatched = _inputs(spark, tables)
-    return pagination_cutoff(landed, dispatched.select("request_id", "num_pages", F.lit(True).alias("accepted")))
+    return pagination_cutoff(landed, dispatched)
 
 
 def extract_embedded_api_url_job(spark: SparkSession, tables: str) -> DataFrame:

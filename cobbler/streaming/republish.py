@@ -2,14 +2,16 @@
 
 A streaming batch that touches a unit rebuilds it completely and writes the
 rows under `<root>/units/unit=<u>/build=<b>/`, then appends `(unit, build,
-passed)` to `<root>/_manifest`.  Readers take each unit's latest build and show
+passed, decided_at)` to `<root>/_manifest`.  Readers take each unit's latest build and show
 its rows only if it passed, so a unit that starts failing disappears without
 anything being deleted.  Rewriting the same batch id replaces the same
-partitions, so a re-executed batch is harmless.
+partitions, and of its verdicts the last one counts.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cobbler.operators.sizing import broadcast_if_within
@@ -31,7 +33,8 @@ def publish_builds(spark: SparkSession, root: str, rows: DataFrame, unit_col: st
         (spread_by(picked, ["unit"])
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("unit", "build").parquet(f"{root}/units"))
-    manifest = spark.createDataFrame([(u, build, ok) for u, ok in verdicts], "unit string, build bigint, passed boolean")
+    now = time.time_ns()
+    manifest = spark.createDataFrame([(u, build, ok, now) for u, ok in verdicts], "unit string, build bigint, passed boolean, decided_at bigint")
     manifest.coalesce(1).write.mode("append").parquet(f"{root}/_manifest")
 
 
@@ -40,7 +43,7 @@ def read_current(spark: SparkSession, root: str, columns: list[str], schema: str
     if not _exists(spark, f"{root}/_manifest"):
         return spark.createDataFrame([], schema)
     manifest = spark.read.parquet(f"{root}/_manifest")
-    latest = manifest.groupBy("unit").agg(F.max_by("passed", "build").alias("passed"), F.max("build").alias("build"))
+    latest = manifest.groupBy("unit").agg(F.max_by("passed", F.struct("build", "decided_at")).alias("passed"), F.max("build").alias("build"))
     live = latest.where("passed").select("unit", "build")
     if not _exists(spark, f"{root}/units") or live.limit(1).count() == 0:
         return spark.createDataFrame([], schema)

@@ -109,6 +109,15 @@ def test_cards_and_pages(spark, categories):
     assert json.loads(r["extra"]) == {"category_path": "/run-m"}
 
 
+def test_pages_of_rejected_requests_are_left_out(spark, categories):
+    landed = spark.createDataFrame(
+        [page(10 * crawl + i, crawl, "worldbalance", "listing", "/run-m", CARDS, page_no=i) for crawl in (5, 6, 7) for i in (0, 1)], LANDED)
+    requests = spark.createDataFrame([(5, "worldbalance", "all", "-1", TS), (6, "worldbalance", "all", "many", TS), (7, None, "all", "-1", TS)],
+                                     "request_id bigint, brand string, category string, pages string, requested_at timestamp")
+    kept = X.pagination_cutoff(landed, X.dispatch_requests(requests, categories)).collect()
+    assert [(r["crawl_id"], r["page_no"]) for r in kept] == [(5, 1)]
+
+
 @pytest.mark.parametrize("limit,expected", [(-1, [1, 2]), (0, [1, 2]), (1, [1])])
 def test_pagination_cutoff_limits(spark, limit, expected):
     landed = spark.createDataFrame(

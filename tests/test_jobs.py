@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from cobbler.operators.quality import QualityGateError, enforce, gate, suite_rep
 from cobbler.plans import backfill as B
 from cobbler.plans import cleaning as C
 from cobbler.plans import fact as FA
+from cobbler.sources import embedding_store
 from cobbler.sources.embedding_store import EmbeddingTable
+from cobbler.sources.published_files import PublishedFiles
 from cobbler.sources.raw_zone import raw_rows, read_raw_csv, sink_raw_csv
 from cobbler.tables import read_table
 from cobbler.workspace import new_work_dir
@@ -148,18 +151,39 @@ def test_only_one_whole_json_value_is_valid(spark):
 def test_upsert_cases(spark):
     ts0 = dt.datetime(2025, 1, 1)
     ts1 = dt.datetime(2025, 5, 2, 3)
+    schema = "id string, embedding array<double>, last_updated timestamp"
     target = spark.createDataFrame([("same", [1.0, 2.0], ts0), ("chg", [1.0, 2.0], ts0), ("nul", None, ts0),
-                                    ("keep", [5.0], ts0), ("blank", None, None)],
-                                   "id string, embedding array<double>, last_updated timestamp")
+                                    ("keep", [5.0], ts0), ("blank", None, None)], schema)
     staged = spark.createDataFrame([("same", [1.0, 2.0], ts1), ("chg", [1.0, 2.000001], ts1), ("new", [3.0], ts1),
-                                    ("nul", [4.0], ts1), ("blank", [6.0], ts1)], "id string, embedding array<double>, last_updated timestamp")
-    for rows in (10, B.BROADCAST_STAGED_BYTES):
-        merged, delta = B.merge_embeddings(target, staged, rows)
-        got = {r["id"]: (r["embedding"], r["last_updated"]) for r in merged.collect()}
-        assert delta == 2
-        assert got["same"] == ([1.0, 2.0], ts0) and got["nul"] == (None, ts0) and got["keep"] == ([5.0], ts0)
-        assert got["blank"] == (None, None)
-        assert got["chg"] == ([1.0, 2.000001], ts1) and got["new"] == ([3.0], ts1)
+                                    ("nul", [4.0], ts1), ("blank", [6.0], ts1)], schema)
+    seed = f"{new_work_dir(spark, 'test')}/seed"
+    target.write.parquet(seed)
+    for buckets in (1, 16):
+        table = EmbeddingTable(spark, new_work_dir(spark, "test"), seed, buckets)
+        got = {r["id"]: (r["embedding"], r["last_updated"]) for r in table.upsert(staged).collect()}
+        assert got == {"same": ([1.0, 2.0], ts0), "nul": (None, ts0), "keep": ([5.0], ts0), "blank": (None, None),
+                       "chg": ([1.0, 2.000001], ts1), "new": ([3.0], ts1)}
+        assert table.versions() == [1]
+        table.upsert(staged)
+        assert table.versions() == [1]
+
+
+def test_merges_write_only_the_buckets_they_touch(spark, monkeypatch):
+    schema, ts = "id string, embedding array<double>, last_updated timestamp", dt.datetime(2025, 1, 1)
+    seed, root = f"{new_work_dir(spark, 'test')}/seed", new_work_dir(spark, "test")
+    spark.createDataFrame([(str(i), [float(i)], ts) for i in range(2000)], schema).write.parquet(seed)
+    table, expected = EmbeddingTable(spark, root, seed, buckets=32), {str(i): [float(i)] for i in range(2000)}
+    monkeypatch.setattr(embedding_store, "MOST_CHANGES", 2)
+    for turn in range(1, 6):
+        ids = ["7", f"new{turn}"]
+        before = {tuple(f) for f in table.files()}
+        table.upsert(spark.createDataFrame([(i, [turn + 0.5], ts) for i in ids], schema))
+        expected.update({i: [turn + 0.5] for i in ids})
+        assert {r["id"]: r["embedding"] for r in table.read().collect()} == expected
+        assert len({f[0] for f in {tuple(f) for f in table.files()} ^ before}) <= 2
+    # The bucket of the id that changed each time was rewritten, and it alone left the seed.
+    assert len({f["bucket"] for f in table.files() if f["rewritten"]}) in (1, 2)
+    assert max(Counter(f["bucket"] for f in table.files() if not f["rewritten"]).values()) <= 2
 
 
 def test_second_backfill_changes_nothing(spark, tables):
@@ -338,7 +362,8 @@ def test_daily_run_publishes_only_passing_files(spark, tables):
                             read_table(spark, tables, "extract_requests"), root).collect()
     files = [r for r in out if not r["source_file"].startswith("crawl ")]
     assert files and all(r["published"] == r["passed"] for r in out)
-    published = spark.read.parquet(f"{root}/published")
-    got = {r["source_file"]: r["n"] for r in published.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert got == {r["source_file"]: r["rows"] for r in files if r["passed"]}
+    published = PublishedFiles(spark, f"{root}/published")
+    got = {r["source_file"]: r["n"] for r in published.read().groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got == {r["source_file"]: r["rows"] for r in files if r["passed"] and r["rows"]}
+    assert {r["source_file"] for r in published.files().collect()} == {r["source_file"] for r in files if r["passed"]}
     assert all(r["failed_checks"] == [] for r in files if r["passed"])

@@ -11,6 +11,7 @@ from cobbler.plans.extraction import (dispatch_requests, land_all_stores, land_e
                                       named_size, union_sources_job)
 from cobbler.plans.price_history import price_history
 from cobbler.plans.quality_jobs import publish_passing
+from cobbler.sources.published_files import PublishedFiles
 from cobbler.sources.raw_zone import land_csv, read_raw_csv, relative_location
 from cobbler.tables import PRODUCT_COLUMNS, read_table
 from cobbler.workspace import new_work_dir
@@ -93,7 +94,7 @@ def test_gate_publishes_passing_files_and_names_every_failure(spark):
     verdicts = publish_passing(spark, tables, out)
     assert {r["source_file"]: r["passed"] for r in verdicts.collect()} == {
         path.format("worldbalance_a"): True, path.format("worldbalance_b"): True, path.format("nike_c"): True, path.format("worldbalance_d"): False}
-    assert [r["id"] for r in spark.read.parquet(out).collect()] == ["1"]
+    assert [r["id"] for r in PublishedFiles(spark, out).read().collect()] == ["1"]
     with pytest.raises(QualityGateError, match="worldbalance_d.*extra_valid_json"):
         enforce(verdicts)
 
