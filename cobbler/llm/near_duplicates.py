@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F, Window
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from cobbler.operators.sizing import broadcast_if_within
@@ -112,15 +112,17 @@ def components(pairs: DataFrame) -> DataFrame:
     def signature(edges: DataFrame):
         return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
-    of_a = Window.partitionBy("a")
+    def with_least(edges: DataFrame) -> DataFrame:
+        """Each edge with the smallest `b` of its `a`, which is aggregated before it is dealt out."""
+        return edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
+
     edges = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct().checkpoint()
     before, now = None, signature(edges)
     while now != before:
-        both = edges.union(edges.select("b", "a"))
-        large = (both.withColumn("least", F.least("a", F.min("b").over(of_a))).filter("b > a")
-                 .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
-        small = large.withColumn("least", F.min("b").over(of_a))
-        edges = (small.select(F.col("least").alias("a"), F.explode(F.array("a", "b")).alias("b")).filter("a < b").distinct().checkpoint())
+        large = (with_least(edges.union(edges.select("b", "a"))).filter("b > a")
+                 .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
+        edges = (with_least(large).select(F.col("least").alias("a"), F.explode(F.array("a", "b")).alias("b"))
+                 .filter("a < b").distinct().checkpoint())
         before, now = now, signature(edges)
     return edges.select(F.col("b").alias("node"), F.col("a").alias("component")).union(edges.select("a", "a").distinct())
 
@@ -180,9 +182,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     sketched = sketch(docs, key, text).checkpoint()
     sets = (sketched.filter("n_shingles > 0").groupBy("set_hash", "n_shingles")
             .agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.any_value("keys").alias("keys")).filter("node IS NOT NULL"))
-    by_key = Window.partitionBy("band").orderBy("node")
-    sharing = (sets.select("node", F.explode("keys").alias("band")).withColumn("first", F.first("node").over(by_key))
-               .filter("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")))
+    keyed = sets.select("node", F.explode("keys").alias("band"))
+    shared_keys = keyed.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).filter("n > 1").select("band", "a").checkpoint()
+    sharing = keyed.join(broadcast_if_within(shared_keys, LISTED), "band").filter("a < node").select("a", F.col("node").alias("b"))
     clustered = components(sharing).withColumnRenamed("component", "cluster").join(sets.select("node", "n_shingles", "set_hash"), "node").checkpoint()
     linked = components(confirmed_links(docs, clustered, key, text, percent))
     # Sets that stand for themselves alone need no entry.
