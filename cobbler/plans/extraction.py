@@ -102,14 +102,19 @@ def of_accepted_crawls(pages: DataFrame, dispatched: DataFrame) -> DataFrame:
 
 # ---- usable responses and category attributes --------------------------------
 
-def usable_pages(landed: DataFrame) -> DataFrame:
-    """Responses each profile may parse; one bad response drops only its own records."""
+def is_usable() -> Column:
+    """Whether a store profile may parse a landed response."""
     b, kind, status = F.col("brand"), F.col("kind"), F.col("status")
     ok = ((b == "hoka") & (status < 400)) | ((b == "worldbalance") & (status == 200)) \
         | ((b == "nike") & (kind == "listing")) \
         | ((b == "nike") & (kind == "api") & ~F.col("content_type").startswith("text/html")
            & parses_as_json(F.col("body")))
-    return landed.where(F.coalesce(ok, F.lit(False)))
+    return F.coalesce(ok, F.lit(False))
+
+
+def usable_pages(landed: DataFrame) -> DataFrame:
+    """Responses each profile may parse; one bad response drops only its own records."""
+    return landed.where(is_usable())
 
 
 def with_category_attributes(df: DataFrame, categories: DataFrame) -> DataFrame:
@@ -237,22 +242,31 @@ def detail_sizes(landed: DataFrame) -> DataFrame:
                          listed_sizes(F.transform("size_elements", named_size)).alias("sizes"))
 
 
-def crawl_detail_sizes(landed: DataFrame) -> DataFrame:
-    """Per crawl and URL, the sizes of its lowest-numbered detail row; a failed row gives []."""
-    details = landed.where((F.col("brand") == "hoka") & (F.col("kind") == "detail")) \
-        .select("page_id", "crawl_id", "url", "status")
+def detail_frontier(tiles: DataFrame) -> DataFrame:
+    """Detail pages that tiles without sizes link to, once per crawl."""
+    return tiles.where((F.size("sizes") == 0) & (F.col("url") != "")).select("crawl_id", "url").distinct()
+
+
+def crawl_detail_sizes(landed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Sizes on the detail pages that `wanted` names by crawl and URL; no other page is parsed.
+
+    A page's lowest-numbered row counts; a failed row gives [].
+    """
+    details = landed.where((F.col("brand") == "hoka") & (F.col("kind") == "detail"))
     w = Window.partitionBy("crawl_id", "url").orderBy("page_id")
-    first = details.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-    # Every usable detail page is parsed where it was read, and only the slim parsed
-    # sizes are joined to the first rows, so page bodies are not shuffled for the join.
-    parsed = detail_sizes(landed)
+    first = (details.select("page_id", "crawl_id", "url").join(broadcast_if_within(wanted), ["crawl_id", "url"], "left_semi")
+             .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r"))
+    # Moving a body takes far less than parsing it, so beyond the bound a shuffle still pays.
+    parsed = detail_sizes(details.join(broadcast_if_within(first.select("page_id")), "page_id", "left_semi"))
     return first.join(parsed.select("page_id", F.col("sizes").alias("_detail_sizes")), "page_id", "left") \
         .select("crawl_id", "url", F.coalesce(F.col("_detail_sizes"), empty_strings()).alias("_detail_sizes"))
 
 
 def backfill_sizes(records: DataFrame, landed: DataFrame) -> DataFrame:
     """Tiles without sizes take those of their detail page in the same crawl."""
-    details = crawl_detail_sizes(landed)
+    checkpoint_root(records.sparkSession)
+    records = records.checkpoint()          # the tiles tell which detail pages to parse
+    details = crawl_detail_sizes(landed, detail_frontier(records))
     j = records.join(details, ["crawl_id", "url"], "left")
     sizes = F.when(F.size("sizes") > 0, F.col("sizes")).otherwise(F.coalesce(F.col("_detail_sizes"), empty_strings()))
     return j.withColumn("sizes", sizes).drop("_detail_sizes")
@@ -613,8 +627,7 @@ def sizes_from_json_keys_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def detail_frontier_job(spark: SparkSession, tables: str) -> DataFrame:
     """Detail pages each crawl must fetch: distinct URLs of its tiles without sizes."""
-    t = _tiles(spark, tables)
-    return t.where((F.size("sizes") == 0) & (F.col("url") != "")).select("crawl_id", "url").distinct()
+    return detail_frontier(_tiles(spark, tables))
 
 
 def extract_detail_sizes_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,6 +10,9 @@ from cobbler.functions.prices import card_price_pair, coerce_prices, tile_price_
 from cobbler.functions.sizes import listed_sizes, sort_sizes
 from cobbler.functions.text import clean_title, strip_tile_prefix, title_from_url
 from cobbler.plans.cleaning import apparel_keep
+from cobbler.plans.quality_jobs import check_gender_list_job
+from cobbler.plans.summary import brand_listing_summary
+from cobbler.workspace import new_work_dir
 
 
 def one(spark, expr, value, schema="v string"):
@@ -104,3 +107,13 @@ def test_price_texts(spark):
         s, o = card_price_pair(F.col("v"))
         r = spark.createDataFrame([(text,)], "v string").select(s, o).first()
         assert tuple(r) == pair, text
+
+
+def test_gender_lists_and_listing_summary(spark):
+    cells = [("a", "['male']", True), ("a", " [] ", True), ("b", '["x"]', True), ("b", "male", False), ("b", "", False), ("b", None, False), ("c", "[cut", False)]
+    folder = new_work_dir(spark, "test")
+    spark.createDataFrame([c[:2] for c in cells], "source_file string, gender string").write.parquet(f"{folder}/raw_products.parquet")
+    assert {tuple(r) for r in check_gender_list_job(spark, folder).collect()} == {("a", 0, True), ("b", 3, False), ("c", 1, False)}
+    cleaned = spark.createDataFrame([("x", "1", 5.0, 9.0), ("x", "1", 4.0, 4.0), ("x", "2", 0.0, 9.0), ("x", "01", 9.0, 9.0), ("y", "1", 0.0, 0.0)],
+                                    "brand string, id string, price_sale double, price_original double")
+    assert {tuple(r) for r in brand_listing_summary(cleaned).collect()} == {("x", 3, 1, 4.0), ("y", 1, 0, None)}

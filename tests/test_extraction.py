@@ -179,3 +179,47 @@ def test_dispatch(spark, categories):
     assert nike[0] == (1, "7 US") and len(nike) == 8
     assert [r["url"] for r in frontier if r["request_id"] == 7] == [
         "https://shop-h.example.com/en-xx/men-hike/?sz=200"]
+
+
+def test_only_pages_without_a_usable_answer_are_fetched_again(spark, categories):
+    from cobbler.plans.refetch import failed_pages
+    shop_h, shop_w = "https://shop-h.example.com", "https://shop-w.example.com/collections/run-m"
+    tiles = ('<div class="product" data-pid="1"><a class="js-pdp-link" href="/p/a/1.html">A</a></div>'
+             '<div class="product" data-pid="2"><a class="js-pdp-link" href="/p/b/2.html">B</a></div>')
+    landed = [page(1, 1, "hoka", "listing", "/men-hike", tiles, url=f"{shop_h}/en-xx/men-hike/?sz=200"),
+              page(2, 1, "hoka", "detail", None, DETAIL, url=f"{shop_h}/p/a/1.html"),
+              page(3, 1, "hoka", "detail", None, "", status=500, url=f"{shop_h}/p/b/2.html"),
+              page(4, 1, "hoka", "detail", None, "", status=404, url=f"{shop_h}/p/b/2.html"),
+              page(5, 2, "worldbalance", "listing", "/run-m", CARDS, page_no=0, url=shop_w),
+              page(6, 2, "worldbalance", "listing", "/run-m", CARDS, page_no=1, url=f"{shop_w}?page=1"),
+              page(7, 2, "hoka", "listing", "/run-m", CARDS, page_no=2, url=f"{shop_w}?page=2"),
+              page(8, 3, "hoka", "listing", "/men-hike", "", status=500, url=f"{shop_h}/en-xx/men-hike/?sz=200")]
+    requests = spark.createDataFrame([(1, "hoka", "/men-hike", "-1", TS), (2, "worldbalance", "/run-m", "2", TS), (3, "hoka", "/men-hike", "x", TS)],
+                                     "request_id bigint, brand string, category string, pages string, requested_at timestamp")
+    found = failed_pages(spark.createDataFrame(landed, LANDED), categories, requests).orderBy("request_id").collect()
+    assert [tuple(r) for r in found] == [(1, "hoka", "detail", None, None, f"{shop_h}/p/b/2.html", 2, 404),
+                                         (2, "worldbalance", "listing", "/run-m", None, f"{shop_w}?page=2", 0, None)]
+
+
+def test_only_wanted_detail_pages_are_parsed(spark):
+    landed = spark.createDataFrame([page(1, 1, "hoka", "detail", None, DETAIL, url="a"), page(2, 1, "hoka", "detail", None, DETAIL, url="b"),
+                                    page(3, 1, "hoka", "detail", None, "", status=500, url="c"), page(4, 1, "hoka", "detail", None, DETAIL, url="c"),
+                                    page(5, 2, "hoka", "detail", None, DETAIL, url="a")], LANDED)
+    wanted = spark.createDataFrame([(1, "a"), (1, "c"), (1, "d")], "crawl_id bigint, url string")
+    found = {(r["crawl_id"], r["url"]): r["_detail_sizes"] for r in X.crawl_detail_sizes(landed, wanted).collect()}
+    assert found.keys() == {(1, "a"), (1, "c")} and found[1, "a"] and found[1, "c"] == []
+
+
+def test_usable_responses_by_store(spark):
+    rows = [("hoka", "listing", 399, "text/html", "x", True), ("hoka", "detail", 400, "text/html", "x", False), ("hoka", "listing", None, "text/html", "x", False),
+            ("worldbalance", "listing", 200, "text/html", "x", True), ("worldbalance", "listing", 204, "text/html", "x", False),
+            ("worldbalance", "listing", None, "text/html", "x", False), ("nike", "listing", 500, "text/html", "x", True),
+            ("nike", "api", 200, "application/json", "{}", True), ("nike", "api", 200, "text/html; x", "{}", False),
+            ("nike", "api", 200, "application/json", "{cut", False), ("other", "listing", 200, "text/html", "x", False)]
+    landed = spark.createDataFrame([page(i, 1, b, k, None, body, status=s, ctype=c) for i, (b, k, s, c, body, _) in enumerate(rows)], LANDED)
+    assert {r["page_id"] for r in X.usable_pages(landed).collect()} == {i for i, r in enumerate(rows) if r[-1]}
+
+
+def test_detail_frontier_lists_each_page_once(spark):
+    tiles = spark.createDataFrame([(1, "a", []), (1, "a", []), (1, "b", ["9"]), (1, "", []), (2, "a", [])], "crawl_id bigint, url string, sizes array<string>")
+    assert sorted(tuple(r) for r in X.detail_frontier(tiles).collect()) == [(1, "a"), (2, "a")]
