@@ -120,9 +120,18 @@ def number_slots(placed: DataFrame, key: str) -> DataFrame:
             .withColumn("slot", F.col("start") + F.col("place") - 1))
 
 
-def write_shards(docs: DataFrame, assigned: DataFrame, folder: str, key: str = "doc_id") -> None:
-    """Write `docs` as Parquet under `folder`, one `shard=N` folder each, rows in slot order; keys must be unique."""
-    (docs.join(assigned.select(key, "shard", "slot"), key)
+def write_shards(docs: DataFrame, assigned: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> None:
+    """Write `docs` as Parquet under `folder`, one `shard=N` folder each, rows in slot order.
+
+    Every row is written once, those with a null id and repeated rows too: they are told
+    apart by counting rows equal in id and text.  Own columns called shard or slot give way.
+    """
+    names = ["row_id", "row_text", "row_copy"]
+    name = lambda rows, crc32: (rows.withColumns({"row_id": F.col(key), "row_text": crc32})
+                                .withColumn("row_copy", F.row_number().over(Window.partitionBy("row_id", "row_text").orderBy("row_text"))))
+    rows = name(docs.drop("shard", "slot"), F.crc32(F.coalesce(F.col(text), F.lit("")))).alias("rows")
+    places = name(assigned, F.col("text_crc32")).select(*names, "shard", "slot").alias("places")
+    (rows.join(places, [F.col(f"rows.{c}").eqNullSafe(F.col(f"places.{c}")) for c in names]).select("rows.*", "shard", "slot").drop(*names)
      .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder))
 
 

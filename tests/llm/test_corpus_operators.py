@@ -158,6 +158,15 @@ def test_shards_are_even_and_keep_equal_texts_together(odd_docs, no_docs, make_d
     assert sharding.assign(no_docs, shards=8).count() == 0
 
 
+def test_every_row_is_written_to_its_shard(spark, odd_docs, odd_rows):
+    folder, placed = new_work_dir(spark, "test"), sharding.assign(odd_docs, shards=3)
+    sharding.write_shards(odd_docs, placed, folder)
+    written = spark.read.parquet(folder).collect()
+    count = lambda rows: Counter((r[0], r[1]) for r in rows)
+    assert count((r.doc_id, r.text) for r in written) == count(odd_rows)
+    assert Counter((r.doc_id, r.shard, r.slot) for r in written) == Counter((r.doc_id, r.shard, r.slot) for r in placed.collect())
+
+
 def test_best_fit_takes_the_tightest_room():
     dice = random.Random(4)
     sizes = [dice.randint(1, 400) for _ in range(2000)]
