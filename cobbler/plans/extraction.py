@@ -97,7 +97,8 @@ def accepted_crawls(dispatched: DataFrame) -> DataFrame:
 
 def of_accepted_crawls(pages: DataFrame, dispatched: DataFrame) -> DataFrame:
     """Pages of accepted crawls; the crawl ids (one per request) are broadcast within the bound."""
-    return pages.join(broadcast_if_within(accepted_crawls(dispatched).select("crawl_id")), "crawl_id", "left_semi")
+    crawls = broadcast_if_within(accepted_crawls(dispatched).select("crawl_id"), beyond="shuffle_hash")
+    return pages.join(crawls, "crawl_id", "left_semi")
 
 
 # ---- usable responses and category attributes --------------------------------
@@ -257,7 +258,8 @@ def crawl_detail_sizes(landed: DataFrame, wanted: DataFrame) -> DataFrame:
     first = (details.select("page_id", "crawl_id", "url").join(broadcast_if_within(wanted), ["crawl_id", "url"], "left_semi")
              .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r"))
     # Moving a body takes far less than parsing it, so beyond the bound a shuffle still pays.
-    parsed = detail_sizes(details.join(broadcast_if_within(first.select("page_id")), "page_id", "left_semi"))
+    wanted_pages = broadcast_if_within(first.select("crawl_id", "page_id"), beyond="shuffle_hash")
+    parsed = detail_sizes(details.join(wanted_pages, ["crawl_id", "page_id"], "left_semi"))
     return first.join(parsed.select("page_id", F.col("sizes").alias("_detail_sizes")), "page_id", "left") \
         .select("crawl_id", "url", F.coalesce(F.col("_detail_sizes"), empty_strings()).alias("_detail_sizes"))
 
@@ -395,7 +397,8 @@ def accepted_replies(landed: DataFrame) -> DataFrame:
     The links, one per size listing, are broadcast within the bound, so reply bodies stay where they were read.
     """
     links = broadcast_if_within(embedded_api_url(landed).select("crawl_id", F.col("category").alias("_c"),
-                                                                F.col("size_label").alias("_s"), "api_url"))
+                                                                F.col("size_label").alias("_s"), "api_url"),
+                                beyond="shuffle_hash")
     api = usable_pages(landed.where((F.col("brand") == "nike") & (F.col("kind") == "api")))
     cond = (api["crawl_id"] == links["crawl_id"]) & api["category"].eqNullSafe(links["_c"]) \
         & api["size_label"].eqNullSafe(links["_s"]) & (api["url"] == links["api_url"])
