@@ -203,17 +203,21 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
         patterns[r.kind, r.votes] += r.n
     chance = reliabilities(dict(patterns))
     weight: dict[tuple, float] = defaultdict(lambda: 1.0)
-    for kind in KINDS:
-        weight[kind, 0] = weight[kind, 0, 0, "fails"] = FAILURES_BEFORE
     for r in seen:
         for true, w in ((1, chance[r.kind, r.votes] * r.n), (0, (1 - chance[r.kind, r.votes]) * r.n)):
             weight[r.kind, true] += w
             for i, value in enumerate(r["shape"]):
                 weight[r.kind, true, i, value] += w
-    prior = {kind: math.log(weight[kind, 1] / weight[kind, 0]) for kind in KINDS}
+
+    def step(kind: str, i: int, value: str) -> float:
+        # What is assumed about failed checks says nothing about the other features.
+        assumed = FAILURES_BEFORE if i == 0 else 0.0
+        against = (weight[kind, 0, i, value] + assumed * (value == "fails")) / (weight[kind, 0] + assumed)
+        return math.log(weight[kind, 1, i, value] / weight[kind, 1]) - math.log(against)
+
+    prior = {kind: math.log(weight[kind, 1] / (weight[kind, 0] + FAILURES_BEFORE)) for kind in KINDS}
     features = {(r.kind, i, v) for r in seen for i, v in enumerate(r["shape"])} | {(kind, 0, "fails") for kind in KINDS}
-    steps = {(kind, i, v): math.log(weight[kind, 1, i, v] / weight[kind, 1]) - math.log(weight[kind, 0, i, v] / weight[kind, 0])
-             for kind, i, v in features}
+    steps = {feature: step(*feature) for feature in features}
     return Model(prior, steps)
 
 
