@@ -14,16 +14,14 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cobbler.functions.gender import decode_gender
 from cobbler.functions.paths import profile_from_path
 from cobbler.functions.text import empty_to_null
+from cobbler.sources.csv_records import read_records
 from cobbler.tables import PRODUCT_COLUMNS
 
-# Columns that a raw file can have at most; a wider one is an error.
-WIDEST = 64
-
 # CSV dialect of the raw zone: doubled quotes, multi-line cells, no trimming.
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -35,16 +33,6 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
     "nullValue": "",
 }
-CSV_READ_OPTIONS = {
-    "header": "false",        # headers differ between files; the reader below assigns cells by name
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
 
 _KEY = "_location"
 
@@ -138,14 +126,12 @@ def read_raw_csv(spark: SparkSession, paths: str | list[str], zone: str | None =
     into `<scheme><path below the zone>`.  `landed_at` is the file's column of that
     name, else its modification time.
     """
-    cells = [f"_c{i}" for i in range(WIDEST + 1)]
-    df = spark.read.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.[cC][sS][vV]") \
-        .schema(", ".join(f"{c} string" for c in cells)).csv(paths)
-    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    parent = F.regexp_extract(file_path, r"^(.*)/[^/]*$", 1)
-    logical = F.when(F.lower(parent).endswith(".csv"), parent).otherwise(file_path)
-    df = df.select(F.array(*cells).alias("_cells"), logical.alias("_file"), file_path.alias("_part"),
-                   F.col("_metadata.file_modification_time").alias("_written"), F.monotonically_increasing_id().alias("_row"))
+    def logical(path: Column) -> Column:
+        path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+        parent = F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+        return F.when(F.lower(parent).endswith(".csv"), parent).otherwise(path)
+
+    rows = read_records(spark, paths, logical, required).withColumn("_file", logical(F.col("path")))
     if zone is not None:
         rel = F.regexp_replace(F.col("_file"), r"^(file:)?/*", "/")
         zone_rel = F.regexp_replace(F.lit(zone.rstrip("/")), r"^(file:)?/*", "/")
@@ -153,39 +139,12 @@ def read_raw_csv(spark: SparkSession, paths: str | list[str], zone: str | None =
                         F.concat(F.lit(scheme), rel.substr(F.length(zone_rel) + 2, F.lit(1 << 30)))).otherwise(F.col("_file"))
     else:
         source = F.col("_file")
-    rows = with_headers(df, required)
 
     def named(c: str) -> Column:
-        return empty_to_null(F.get("_cells", F.array_position("_header", c).cast("int") - 1)).alias(c)
+        return empty_to_null(F.get("cells", F.array_position("header", c).cast("int") - 1)).alias(c)
 
     return rows.select(source.alias("source_file"), "line_no", *[named(c) for c in columns],
-                       F.coalesce(named("landed_at").try_cast("timestamp"), F.col("_written")).alias("landed_at"))
-
-
-# Up to this many part files, their headers and offsets are broadcast, so the rows aren't shuffled.
-BROADCAST_PART_FILES = 100_000
-
-
-def with_headers(df: DataFrame, required: tuple[str, ...] = ()) -> DataFrame:
-    """Data rows with their part file's header and 1-based line numbers within each logical file.
-
-    A CSV file with multi-line cells is read whole by one task, so within a part file
-    the row id increases with the line, and the first row is the header.  Parts of one
-    logical file follow each other in name order.
-    """
-    parts = df.groupBy("_file", "_part").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"),
-                                             F.min_by("_cells", "_row").alias("_header"))
-    w = Window.partitionBy("_file").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    fault = F.when(F.element_at("_header", -1).isNotNull(), F.lit(f"more than {WIDEST} columns"))
-    for c in required:
-        fault = F.coalesce(fault, F.when(~F.coalesce(F.array_contains("_header", c), F.lit(False)), F.lit(f"no {c} column")))
-    parts = parts.select("_part", "_first", F.coalesce(F.sum(F.col("_n") - 1).over(w), F.lit(0)).alias("_offset"),
-                         F.when(fault.isNotNull(), F.raise_error(F.concat(F.col("_file"), F.lit(": "), fault)).cast("array<string>"))
-                         .otherwise(F.col("_header")).alias("_header"))
-    if len(df.inputFiles()) <= BROADCAST_PART_FILES:
-        parts = F.broadcast(parts)
-    return df.join(parts, "_part").where(F.col("_row") > F.col("_first")) \
-        .withColumn("line_no", (F.col("_offset") + F.col("_row") - F.col("_first")).cast("bigint"))
+                       F.coalesce(named("landed_at").try_cast("timestamp"), F.col("written")).alias("landed_at"))
 
 
 def scan_product_csv(spark: SparkSession, paths: str | list[str], zone: str | None = None,
