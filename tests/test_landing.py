@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +84,15 @@ def test_text_around_a_bare_angle_bracket_is_one_text():
     assert html_parse.parse_html("<p>Fjord <3 Pro <![x[y]]></p>").text(" ", strip=True).startswith("Fjord <3 Pro")
 
 
+def test_rows_of_many_pages_leave_a_task_in_small_parts():
+    # Made up for the test: pages of 100,000 characters with one tile each.
+    body = '<div class="product" data-pid="p"></div>' + "<p>shoe</p>" * 9_100
+    pages = pa.RecordBatch.from_pydict({"page_id": range(30), "crawl_id": [1] * 30, "category": ["c"] * 30, "body": [body] * 30})
+    parts = list(html_parse.page_rows(html_parse.product_tiles, html_parse.TILE_SCHEMA)(iter([pages])))
+    assert [i for part in parts for i in part.column("page_id").to_pylist()] == list(range(30))
+    assert max(part.num_rows for part in parts) <= 11
+
+
 def test_gate_publishes_passing_files_and_names_every_failure(spark):
     tables, out = new_work_dir(spark, "test"), new_work_dir(spark, "test")
     path = "s3://b/raw/2025/03/01/{}_extracted.csv"
