@@ -367,3 +367,18 @@ def test_daily_run_publishes_only_passing_files(spark, tables):
     assert got == {r["source_file"]: r["rows"] for r in files if r["passed"] and r["rows"]}
     assert {r["source_file"] for r in published.files().collect()} == {r["source_file"] for r in files if r["passed"]}
     assert all(r["failed_checks"] == [] for r in files if r["passed"])
+
+
+def test_embedding_rounds_do_not_read_the_table_again(spark):
+    class Watched(EmbeddingTable):
+        reads = 0
+
+        def read(self, only=None):
+            self.reads += 1
+            return super().read(only)
+
+    facts = spark.createDataFrame([(str(i), "Shoe", None) for i in range(5)], "id string, title string, subTitle string")
+    table = Watched(spark, new_work_dir(spark, "test"), buckets=1)
+    filled = B.backfill_in_rounds(spark, facts, table, B.RUN_CLOCK, rows_per_round=2)
+    assert table.reads == 2          # for the missing rows, and for the result
+    assert filled.count() == 5 and filled.select("last_updated").distinct().count() == 3
