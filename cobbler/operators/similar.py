@@ -25,6 +25,7 @@ PIVOTS = 4_000          # cells at most; there are never more than four times th
 BLOCK_ROWS = 2_000      # vectors on either side of a comparison
 REACH_SHARE = 0.1      # share of all vectors that each one is compared with
 REACH_ROWS = 4_000      # and at least so many
+TOGETHER = 1 << 20      # similarities that a task sorts at once
 
 
 def unit(vector: Column) -> Column:
@@ -37,19 +38,31 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy())
 
 
+def _slices(rows: int, columns: int) -> Iterator[slice]:
+    """Parts of a table of similarities that hold a bounded number of them, however wide it is."""
+    step = max(1, TOGETHER // max(columns, 1))
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
+def _cells_of(batch: pd.DataFrame, pivots: np.ndarray, sizes: np.ndarray | None, reach: int) -> Iterator[pd.DataFrame]:
+    """The batch in parts, each vector with its nearest cell, or with its nearest ones until they hold `reach` vectors."""
+    for part in (batch.iloc[s] for s in _slices(len(batch), len(pivots))):
+        likeness = _matrix(part["vector"]) @ pivots.T
+        if sizes is None:
+            cells = likeness.argmax(axis=1)[:, None].tolist()
+        else:
+            order = np.argsort(-likeness, axis=1)
+            held_before = np.cumsum(sizes[order], axis=1) - sizes[order]
+            cells = [row[held < reach] for row, held in zip(order, held_before)]
+        yield pd.DataFrame({"item": part["item"].to_numpy(), "vector": part["vector"].to_numpy(), "cells": cells})
+
+
 def _nearest_cells(vectors: DataFrame, pivots: np.ndarray, sizes: np.ndarray | None = None, reach: int = 0) -> DataFrame:
     """Each vector with its nearest cell, or with its nearest ones until they hold `reach` vectors."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            likeness = _matrix(batch["vector"]) @ pivots.T
-            if sizes is None:
-                cells = likeness.argmax(axis=1)[:, None].tolist()
-            else:
-                order = np.argsort(-likeness, axis=1)
-                held_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-                cells = [row[held < reach] for row, held in zip(order, held_before)]
-            yield pd.DataFrame({"item": batch["item"], "vector": batch["vector"], "cells": cells})
+            yield from _cells_of(batch, pivots, sizes, reach)
 
     return vectors.mapInPandas(run, "item string, vector array<double>, cells array<int>") \
         .select("item", "vector", F.explode("cells").alias("cell"))
@@ -75,7 +88,7 @@ def _compare(keep: int):
             return pd.DataFrame({"item": [], "other": [], "similarity": []})
         likeness = _matrix(asked["vector"]) @ _matrix(candidates["vector"]).T
         n = min(keep, len(candidates))
-        best = np.argpartition(-likeness, n - 1, axis=1)[:, :n]
+        best = np.concatenate([np.argpartition(-likeness[s], n - 1, axis=1)[:, :n] for s in _slices(*likeness.shape)])
         return pd.DataFrame({"item": np.repeat(asked["item"].to_numpy(), n), "other": candidates["item"].to_numpy()[best.ravel()],
                              "similarity": np.take_along_axis(likeness, best, axis=1).ravel()})
 

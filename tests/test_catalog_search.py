@@ -1,10 +1,13 @@
 """Similar products against a brute-force search, and the embedder of text pieces."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from cobbler.operators.embed import PieceEmbedder, load_piece_embedder
-from cobbler.operators.similar import most_similar
+from cobbler.operators.similar import _cells_of, most_similar
 
 SCHEMA = "id string, embedding array<double>"
 
@@ -40,3 +43,17 @@ def test_texts_are_cut_into_the_longest_known_pieces(spark):
     assert embed(["Trail é", "?", ""]) == [[2.0, 1.0], [0.0, 0.0], [0.0, 0.0]]
     with pytest.raises(ValueError, match="pieces"):
         load_piece_embedder(spark.createDataFrame([], "piece string, vector array<double>"))
+
+
+def test_cells_are_searched_in_bounded_memory():
+    chance = np.random.default_rng(3)
+    batch = pd.DataFrame({"item": [str(i) for i in range(6000)], "vector": list(chance.normal(size=(6000, 4)))})
+    pivots, sizes = chance.normal(size=(2000, 4)), np.full(2000, 3)
+    tracemalloc.start()
+    try:
+        found = sum(len(part) for part in _cells_of(batch, pivots, sizes, reach=30))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 6000
+    assert peak < 6000 * 2000 * 8       # less than all similarities of the batch at once
