@@ -111,9 +111,10 @@ def clean_all(rows: DataFrame) -> DataFrame:
     id)` serves both deduplication modes: hoka and nike keep their first whole row
     (`min_by` of the row by line number), World Balance takes each column's first
     non-null value and merges genders.  A file belongs to one profile, so each
-    group uses one mode.  The result equals uniting the three cleaners.
+    group uses one mode, and a row is shuffled only in the form its mode needs.
+    The result equals uniting the three cleaners.
     """
-    profile = F.col("profile")
+    profile, wb = F.col("profile"), F.col("profile") == "worldbalance"
     df = conform(rows).where(profile.isin(*CLEANERS) & F.col("id").isNotNull())
     sale, original = coerce_prices(F.col("price_sale"), F.col("price_original"), profile)
     df = df.withColumns({
@@ -127,13 +128,14 @@ def clean_all(rows: DataFrame) -> DataFrame:
     })
     df = df.where((profile != "nike") | apparel_keep())
     kept = [c for c in PRODUCT_COLUMNS if c != "id"]
+    df = df.select("source_file", "id", "profile", "line_no", F.when(~wb, F.struct(*kept)).alias("_whole"),
+                   *[F.when(wb, F.col(c)).alias(f"_wb_{c}") for c in kept])
     merged = df.groupBy("source_file", "id").agg(
         F.first("profile").alias("profile"),
-        F.min_by(F.struct(*kept), F.col("line_no")).alias("_first"),
-        *[first_non_null(c, "line_no").alias(f"_wb_{c}") for c in WB_MERGED],
-        merged_genders().alias("_wb_gender"),
+        F.min_by("_whole", "line_no").alias("_first"),
+        *[first_non_null(f"_wb_{c}", "line_no") for c in WB_MERGED],
+        merged_genders("_wb_gender"),
     )
-    wb = F.col("profile") == "worldbalance"
     return merged.select("source_file", "id", *[
         F.when(wb, F.col(f"_wb_{c}")).otherwise(F.col(f"_first.{c}")).alias(c) for c in kept])
 

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cobbler.functions.paths import dwid_from_path
+from cobbler.operators.dedupe import distinct_rows
 from cobbler.plans.cleaning import clean_all
-from cobbler.plans.fact import day_rows, gate_report, stringify_for_export
+from cobbler.plans.fact import gate_report, stringify_for_export, tag_snapshot_date
 from cobbler.sources.raw_zone import raw_rows
 from cobbler.streaming.republish import publish_builds, read_current
 from cobbler.tables import FACT_COLUMNS
@@ -38,17 +39,29 @@ def land_raw_rows(rows: DataFrame, landing: str) -> None:
         .write.mode("append").partitionBy("dwid").parquet(landing)
 
 
+def gathered_day_rows(cleaned: DataFrame, days: int) -> DataFrame:
+    """Each day's united rows, repeats kept once, in few partitions per day.
+
+    Rows move once: repeats have equal ids, so they meet where a day's share of ids is
+    gathered, and the day's files can be written from there.  There are about as many
+    shares in all as shuffle partitions, however few days there are.
+    """
+    shares = max(1, int(cleaned.sparkSession.conf.get("spark.sql.shuffle.partitions")) // days)
+    dealt = tag_snapshot_date(cleaned).withColumn("share", F.pmod(F.xxhash64("id"), F.lit(shares)))
+    return distinct_rows(dealt.repartition("dwid", "share")).drop("share")
+
+
 def rebuild_days(spark: SparkSession, landing: str, fact_root: str, batch: DataFrame, build: int) -> None:
     # The days of one batch: one small row per day.
     days = [r["dwid"] for r in batch.select("dwid").distinct().collect()]
     if not days:
         return
     touched = spark.read.schema(LOG_SCHEMA).parquet(landing).where(F.col("dwid").isin(days)).drop("dwid")
-    rows = day_rows(clean_all(raw_rows(touched))).cache()
+    rows = gathered_day_rows(clean_all(raw_rows(touched)), len(days)).cache()
     try:
         verdicts = {r["dwid"]: r["passed"] for r in gate_report(rows).collect()}
         publish_builds(spark, fact_root, stringify_for_export(rows), "dwid",
-                       [(d, bool(verdicts.get(d, False))) for d in days], build)
+                       [(d, bool(verdicts.get(d, False))) for d in days], build, gathered=True)
     finally:
         rows.unpersist()
 

@@ -24,13 +24,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def publish_builds(spark: SparkSession, root: str, rows: DataFrame, unit_col: str,
-                   verdicts: list[tuple[str, bool]], build: int) -> None:
-    """Write the rows of passing units as build `build` and record every unit's verdict."""
+                   verdicts: list[tuple[str, bool]], build: int, gathered: bool = False) -> None:
+    """Write the rows of passing units as build `build` and record every unit's verdict.
+
+    Rows are spread by unit first, unless they are `gathered`: each unit in few partitions already.
+    """
     passing = [u for u, ok in verdicts if ok]
     if passing:
         picked = rows.where(F.col(unit_col).cast("string").isin(passing)) \
             .withColumn("unit", F.col(unit_col).cast("string")).withColumn("build", F.lit(build))
-        (spread_by(picked, ["unit"])
+        ((picked if gathered else spread_by(picked, ["unit"]))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("unit", "build").parquet(f"{root}/units"))
     now = time.time_ns()

@@ -16,6 +16,7 @@ from cobbler.sources import embedding_store
 from cobbler.sources.embedding_store import EmbeddingTable
 from cobbler.sources.published_files import PublishedFiles
 from cobbler.sources.raw_zone import raw_rows, read_raw_csv, sink_raw_csv
+from cobbler.streaming.raw_to_fact import gathered_day_rows
 from cobbler.tables import read_table
 from cobbler.workspace import new_work_dir
 
@@ -295,6 +296,17 @@ def test_single_pass_clean_equals_per_store_cleaners(spark, tables_001):
     assert one.select(*cols).exceptAll(union.select(*cols)).count() == 0
 
 
+def test_rows_of_a_rebuilt_day_are_merged_and_gathered_in_two_shuffles(spark):
+    files = [f"s3://b/raw/2025/05/{day}/{name}_extracted.csv" for day in ("04", "05") for name in ("hoka_a", "hoka_b", "worldbalance_a")]
+    cleaned = C.clean_all(raw_rows(raw(spark, [line(f, n, str(n // 2)) for f in files for n in range(40)])))
+    rows = gathered_day_rows(cleaned, 2)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert Counter(map(str, rows.collect())) == Counter(map(str, FA.day_rows(cleaned).collect())) and rows.count() == 80
+    # Each day's share of ids lies in one partition, so no further shuffle is needed to write few files.
+    places = rows.select("dwid", "id", F.spark_partition_id().alias("at")).distinct()
+    assert places.groupBy("dwid", "id").count().where("count > 1").count() == 0
+
+
 def test_sink_cleaned_reports_every_cleaned_file(spark, tables):
     report = C.sink_cleaned_job(spark, tables)
     cleaned = C.clean_all(raw_rows(read_table(spark, tables, "raw_products")))
