@@ -1,10 +1,12 @@
 """Incremental extraction: keep each crawl's product records current as its pages land.
 
-The source is the landing log of fetched responses, partitioned by crawl.
-Each micro-batch finds the crawls its pages belong to and re-extracts those
-crawls from every page landed so far (reading only their partitions), so the
-result never depends on batch boundaries or on arrival order; records of a
-crawl are published as a new build of that crawl.
+The source is the landing log of fetched responses, whose files are ordered by
+store, kind and crawl.  Each micro-batch finds the crawls its pages belong to and
+re-extracts those crawls from every page landed so far, so the result never depends
+on batch boundaries or on arrival order; records of a crawl are published as a new
+build of that crawl.  Parquet's statistics spare most of the pages outside the
+batch's range of crawls.  Crawls have no folders of their own: every batch would
+have to list them all.
 """
 
 from __future__ import annotations
@@ -32,9 +34,9 @@ def extract_crawls(landed: DataFrame, categories: DataFrame, requests: DataFrame
 
 
 def land_pages(pages: DataFrame, landing: str) -> None:
-    """Append fetched responses to the log, partitioned by crawl."""
+    """Append fetched responses to the log, in files ordered by what readers filter on."""
     cols = [c.split()[0] for c in LANDED_SCHEMA.split(", ")]
-    pages.select(*cols).write.mode("append").partitionBy("crawl_id").parquet(landing)
+    pages.select(*cols).sortWithinPartitions("brand", "kind", "crawl_id").write.mode("append").parquet(landing)
 
 
 def rebuild_crawls(spark: SparkSession, landing: str, categories: DataFrame, requests: DataFrame, root: str,
@@ -46,7 +48,7 @@ def rebuild_crawls(spark: SparkSession, landing: str, categories: DataFrame, req
     landed = spark.read.schema(LANDED_SCHEMA).parquet(landing).where(F.col("crawl_id").isin(crawls))
     records = extract_crawls(landed, categories, requests)
     # A crawl with no records is published empty, so stale records never survive.
-    publish_builds(spark, root, records, "crawl_id", [(str(c), True) for c in crawls], build)
+    publish_builds(spark, root, records, "crawl_id", [(str(c), True) for c in crawls], build, together=True)
 
 
 def start_page_extraction(spark: SparkSession, landing: str, categories: DataFrame, requests: DataFrame,

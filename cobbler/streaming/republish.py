@@ -6,6 +6,9 @@ passed, decided_at)` to `<root>/_manifest`.  Readers take each unit's latest bui
 its rows only if it passed, so a unit that starts failing disappears without
 anything being deleted.  Rewriting the same batch id replaces the same
 partitions, and of its verdicts the last one counts.
+
+Where units are many and small, a build's rows share the folder `<root>/units/build=<b>/`:
+a folder for each unit would cost more to write and list than the rows themselves.
 """
 
 from __future__ import annotations
@@ -24,18 +27,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def publish_builds(spark: SparkSession, root: str, rows: DataFrame, unit_col: str,
-                   verdicts: list[tuple[str, bool]], build: int, gathered: bool = False) -> None:
+                   verdicts: list[tuple[str, bool]], build: int, gathered: bool = False, together: bool = False) -> None:
     """Write the rows of passing units as build `build` and record every unit's verdict.
 
     Rows are spread by unit first, unless they are `gathered`: each unit in few partitions already.
+    With `together`, all units of the build share one folder, and rows are written where they are.
+    A root keeps to one of the two layouts.
     """
     passing = [u for u, ok in verdicts if ok]
     if passing:
         picked = rows.where(F.col(unit_col).cast("string").isin(passing)) \
             .withColumn("unit", F.col(unit_col).cast("string")).withColumn("build", F.lit(build))
-        ((picked if gathered else spread_by(picked, ["unit"]))
+        ((picked if gathered or together else spread_by(picked, ["unit"]))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("unit", "build").parquet(f"{root}/units"))
+             .partitionBy(*["build"] if together else ["unit", "build"]).parquet(f"{root}/units"))
     now = time.time_ns()
     manifest = spark.createDataFrame([(u, build, ok, now) for u, ok in verdicts], "unit string, build bigint, passed boolean, decided_at bigint")
     manifest.coalesce(1).write.mode("append").parquet(f"{root}/_manifest")

@@ -5,10 +5,15 @@ Every page body below is invented for the test.
 
 import datetime as dt
 import json
+import re
+from pathlib import Path
 
 import pytest
 
+from cobbler.operators import html_parse
 from cobbler.plans import extraction as X
+from cobbler.streaming.page_extraction import current_records, land_pages, start_page_extraction
+from cobbler.workspace import new_work_dir
 
 LANDED = ("page_id bigint, crawl_id bigint, brand string, kind string, category string, size_label string, "
           "page_no int, url string, status int, content_type string, body string, fetched_at timestamp")
@@ -223,3 +228,31 @@ def test_usable_responses_by_store(spark):
 def test_detail_frontier_lists_each_page_once(spark):
     tiles = spark.createDataFrame([(1, "a", []), (1, "a", []), (1, "b", ["9"]), (1, "", []), (2, "a", [])], "crawl_id bigint, url string, sizes array<string>")
     assert sorted(tuple(r) for r in X.detail_frontier(tiles).collect()) == [(1, "a"), (2, "a")]
+
+
+def test_many_landed_crawls_share_folders(spark, categories):
+    work = new_work_dir(spark, "test")
+    landing, root, checkpoint = (f"{work}/{name}" for name in ("landing", "records", "checkpoint"))
+    requests = spark.createDataFrame([(i, "hoka", "all", "-1", TS) for i in range(40)],
+                                     "request_id bigint, brand string, category string, pages string, requested_at timestamp")
+    tile = '<div class="product" data-pid="{}"></div>'
+    # Crawl 3 lands in both batches, so its first page is read again and its records are replaced.
+    for pages in ([(i, i) for i in range(30)], [(i, i) for i in range(30, 40)] + [(100, 3)]):
+        land_pages(spark.createDataFrame([page(p, crawl, "hoka", "listing", "/x", tile.format(p)) for p, crawl in pages], LANDED).coalesce(2), landing)
+        start_page_extraction(spark, landing, categories, requests, root, checkpoint).awaitTermination()
+    found = sorted((r["crawl_id"], r["page_id"], r["id"]) for r in current_records(spark, root).collect())
+    assert found == sorted([(i, i, str(i)) for i in range(40)] + [(3, 100, "100")])
+    folders = [f for top in (landing, f"{root}/units") for f in Path(top.removeprefix("file:")).rglob("*") if f.is_dir()]
+    assert len(folders) <= 2
+
+
+def test_plain_tags_are_read_as_all_others(monkeypatch):
+    bodies = [TILE, DETAIL, CARDS, NEXT, '<DIV Class="a b" x="1&amp;2" x="">t<br/><p a=b c>u</P ></div ><title><b>&lt;</title><p x="a>b"y="c">', '<script>"<div>"</script><a b="c', "</b><a>&amp", ""]
+
+    def tree(n):
+        return n if isinstance(n, str) else (n.tag, n.attrs, n.classes, [tree(c) for c in n.children])
+
+    quick = [tree(html_parse.parse_html(b)) for b in bodies]
+    for name in ("PLAIN_START", "PLAIN_END"):
+        monkeypatch.setattr(html_parse, name, re.compile("(?!)"))
+    assert quick == [tree(html_parse.parse_html(b)) for b in bodies]
